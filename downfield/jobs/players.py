@@ -272,3 +272,13 @@ def coverage_history_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage history pivoted to one row per player, season, week and role."""
     long = P.coverage_history(P.role_metrics_long(stored_plays(spark, data_dir)))
     return P.coverage_history_wide(long)
+
+
+def player_week_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide player-week feature table built from all three stored feeds."""
+    from downfield.operators.teams import team_game_features
+    from downfield.plans.player_week import player_week_features as build
+    games = stored_games(spark, data_dir)
+    plays = stored_plays(spark, data_dir)
+    return build(stored_player_weeks(spark, data_dir), games, plays,
+                 team_game_features(games, plays))

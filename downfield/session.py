@@ -18,6 +18,11 @@ SESSION_DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# Settings that only take effect when the session is first built.
+BUILD_DEFAULTS = {
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(master: str | None = None, app_name: str = "downfield",
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -25,7 +30,7 @@ def build_session(master: str | None = None, app_name: str = "downfield",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**SESSION_DEFAULTS, **(extra or {})}.items():
+    for key, value in {**BUILD_DEFAULTS, **SESSION_DEFAULTS, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_defaults(spark)

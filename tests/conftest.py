@@ -29,7 +29,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "12g",
         })
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
