@@ -78,8 +78,9 @@ def _indexed_strategy(df, partition_by, order_by, metrics, widths, template, buc
     local = Window.partitionBy(*keys, bucket).orderBy(*order_by)
     placed = df.withColumn("_pos_in_bucket", F.row_number().over(local))
     # Per-(entity, bucket) row counts are small: buckets are calendar dates, so an entity has
-    # a bounded number of them however many rows it has.
-    sizes = placed.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_bucket_rows"))
+    # a bounded number of them however many rows it has. Taking them from the window output
+    # keeps one plan below the window, so its exchange is reused instead of recomputed.
+    sizes = placed.groupBy(*keys, bucket).agg(F.max("_pos_in_bucket").alias("_bucket_rows"))
     before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     starts = (sizes.withColumn("_bucket_start",
                                F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)))
