@@ -278,7 +278,11 @@ def player_week_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide player-week feature table built from all three stored feeds."""
     from downfield.operators.teams import team_game_features
     from downfield.plans.player_week import player_week_features as build
+    from downfield.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
     games = stored_games(spark, data_dir)
-    plays = stored_plays(spark, data_dir)
+    # Four branches and two column-discovery jobs read the stored plays: write them once to
+    # shared storage rather than resolving the stored rows again in each.
+    plays = stored_plays(spark, data_dir).checkpoint(eager=True)
     return build(stored_player_weeks(spark, data_dir), games, plays,
                  team_game_features(games, plays))

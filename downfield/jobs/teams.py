@@ -251,19 +251,21 @@ def drive_start_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.drive_start_position(stored_plays(spark, data_dir))
 
 
-def _efficiency_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _efficiency_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     rows = T.team_perspective(stored_games(spark, data_dir))
-    return T.team_game_efficiency(rows, stored_plays(spark, data_dir))
+    return T.team_game_efficiency(rows, stored_plays(spark, data_dir)), rows
 
 
 def team_game_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve per-game efficiency metrics of every team row."""
-    return _efficiency_rows(spark, data_dir).select("game_id", "team", *T.EFFICIENCY_METRICS)
+    return _efficiency_rows(spark, data_dir)[0].select("game_id", "team",
+                                                       *T.EFFICIENCY_METRICS)
 
 
 def team_efficiency_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing means of the efficiency metrics before every team-game."""
-    out = T.team_efficiency_form(_efficiency_rows(spark, data_dir))
+    eff, rows = _efficiency_rows(spark, data_dir)
+    out = T.team_efficiency_form(eff, team_rows=rows)
     return out.select("game_id", "team", *[f"rolling_{m}_{w}_games"
                                            for m in T.EFFICIENCY_METRICS for w in (3, 5, 8)])
 

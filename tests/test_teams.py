@@ -93,3 +93,23 @@ def test_success_and_drive_start_examples(spark):
     assert flags == [1, 0, 1, 0]
     start = T.drive_start_position(plays).collect()[0]
     assert start.avg_starting_field_position == 55.0
+
+
+def test_team_game_features_same_under_both_strategies(spark, sf_dir):
+    from downfield.sources import stored_games, stored_plays
+    games, plays = stored_games(spark, sf_dir), stored_plays(spark, sf_dir)
+    a = T.team_game_features(games, plays, skew_safe=True)
+    b = T.team_game_features(games, plays, skew_safe=False)
+    cols = [c for c in a.columns if c.startswith("rolling_")]
+    assert len(cols) == 45
+    diff = (a.alias("a").join(b.alias("b"), ["game_id", "team"])
+            .where(" OR ".join(f"abs(a.{c} - b.{c}) > 1e-9" for c in cols)))
+    assert a.count() == b.count() and diff.count() == 0
+
+
+def test_skew_check_picks_strategy_by_size(spark, sf_dir):
+    from downfield.sources import stored_games
+    rows = T.team_perspective(stored_games(spark, sf_dir))
+    assert T.hot_bucket(rows, None) is None
+    assert T.hot_bucket(rows, None, max_rows=1) == "gameday"
+    assert T.hot_bucket(rows, True) == "gameday" and T.hot_bucket(rows, False) is None
