@@ -33,3 +33,21 @@ def stack_columns(df: DataFrame, ids: Sequence[str], cols: Sequence[str],
     """Unpivot `cols` to (`name_col`, `value_col`) rows, keeping NULL values."""
     return df.unpivot(list(ids), [F.col(c).cast("double").alias(c) for c in cols],
                       name_col, value_col)
+
+
+def union_seasons(frames: Sequence[DataFrame], schema=None) -> DataFrame:
+    """Stack per-season tables by column name; a column absent in a season becomes NULL.
+
+    With a declared `schema`, each season is first cast to it, so a column written as an
+    integer in one season and a double in another unions cleanly.
+    """
+    if not frames:
+        raise ValueError("no seasons to union")
+    if schema is not None:
+        fields = {f.name: f.dataType for f in schema.fields}
+        frames = [df.select(*[F.col(f"`{c}`").cast(fields[c]).alias(c) if c in fields
+                              else F.col(f"`{c}`") for c in df.columns]) for df in frames]
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
