@@ -6,8 +6,11 @@ across batches: a re-delivered play never replaces the stored one, however late,
 play with a new key still lands. The merge is idempotent, so a batch replayed after a restart
 from the checkpoint adds nothing, and the result does not depend on batch boundaries.
 
-Offensive totals are kept as additive partial sums per (game_id, team), updated from only
-the plays each batch newly stored; means are formed when the table is read.
+New plays are appended with the id of the batch that stored them, so each batch costs what
+its rows cost. Offensive totals are additive partial sums per (game_id, team): each batch
+recomputes its partial from the plays tagged with its id and overwrites its own folder, so a
+batch replayed after a crash, at any point, leaves the same totals. Means are formed when the
+totals are read.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from downfield.operators.teams import play_flags
 from downfield.schemas import KEYS, PBP
 from downfield.sources import nan_to_null
-from downfield.sources.ingest import _swap_in, merge_new_rows, path_exists, read_store
+from downfield.sources.ingest import append_new_rows, read_store
 from downfield.functions import truncate_to_long
 from pyspark.sql import types as T
 
@@ -37,6 +40,8 @@ TOTALS_SCHEMA = T.StructType([
 
 SUM_COLUMNS = [f.name for f in TOTALS_SCHEMA.fields if f.name not in ("game_id", "team", "season")]
 
+BATCH_COLUMN = "_ingest_batch"
+
 
 def play_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Plays landing in `landing` as a stream with the declared schema."""
@@ -64,17 +69,13 @@ def partial_offense(plays: DataFrame) -> DataFrame:
         F.sum("penalty_yards").alias("penalty_yards_committed"))
 
 
-def _merge_totals(spark: SparkSession, partial: DataFrame, totals: str) -> None:
-    """Add partial sums into the totals table, rewriting only the touched seasons."""
-    current = read_store(spark, totals, TOTALS_SCHEMA) if path_exists(spark, totals) else None
-    rows = partial
-    if current is not None:
-        touched = partial.select("season").distinct()
-        rows = current.join(F.broadcast(touched), "season", "left_semi").unionByName(partial)
-    summed = rows.groupBy("game_id", "team", "season").agg(
-        *[F.sum(c).alias(c) for c in SUM_COLUMNS])
-    _swap_in(spark, summed.select(*[f.name for f in TOTALS_SCHEMA.fields]), totals,
-             TOTALS_SCHEMA)
+def _write_partial(spark: SparkSession, store: str, totals: str, batch_id: int) -> None:
+    """Recompute this batch's partial totals from the plays it stored; overwrite its folder."""
+    if read_store(spark, store, PBP) is None:
+        return
+    stored = spark.read.parquet(store).where(F.col(BATCH_COLUMN) == batch_id)
+    partial = partial_offense(stored).select(*[f.name for f in TOTALS_SCHEMA.fields])
+    partial.write.mode("overwrite").parquet(f"{totals}/batch={batch_id}")
 
 
 def start_play_ingest(spark: SparkSession, landing: str, store: str, checkpoint: str,
@@ -84,9 +85,9 @@ def start_play_ingest(spark: SparkSession, landing: str, store: str, checkpoint:
     keys = KEYS["pbp"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = merge_new_rows(spark, batch, store, keys, PBP)
-        if new is not None and totals is not None:
-            _merge_totals(spark, partial_offense(new), totals)
+        append_new_rows(spark, batch, store, keys, PBP, BATCH_COLUMN, batch_id)
+        if totals is not None:
+            _write_partial(spark, store, totals, batch_id)
 
     writer = (play_stream(spark, landing, files_per_batch).writeStream
               .foreachBatch(handle).option("checkpointLocation", checkpoint))
@@ -94,9 +95,15 @@ def start_play_ingest(spark: SparkSession, landing: str, store: str, checkpoint:
     return writer.start()
 
 
+def stored_plays_of_stream(spark: SparkSession, store: str) -> DataFrame:
+    """The streamed store with the declared columns only."""
+    return read_store(spark, store, PBP).drop(BATCH_COLUMN)
+
+
 def offense_totals(spark: SparkSession, totals: str) -> DataFrame:
     """The totals table in the batch job's shape: counts, summed yards and mean EPA."""
-    t = read_store(spark, totals, TOTALS_SCHEMA)
+    parts = spark.read.schema(TOTALS_SCHEMA).parquet(f"{totals}/batch=*")
+    t = parts.groupBy("game_id", "team").agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
     return t.select(
         "game_id", "team", "redzone_attempts", "redzone_tds", "third_down_attempts",
         "third_down_conversions", "turnovers_committed",

@@ -101,3 +101,19 @@ def test_restart_job_counts(spark):
         expected = keep_first(read_table(spark, d, name), KEYS[name]).groupBy("season").count()
         for r in expected.collect():
             assert out[(name, r.season)] == r["count"]
+
+
+def test_tagged_append_replay_adds_nothing(spark):
+    from downfield.sources.ingest import append_new_rows
+    from tests.conftest import data_root
+    feed = read_table(spark, _small(data_root()), "pbp")
+    keys, schema = KEYS["pbp"], SCHEMAS["pbp"]
+    store = _fresh("tagged")
+    chunks = list(_chunks(feed, 2))
+    append_new_rows(spark, chunks[0], store, keys, schema, "_batch", 0)
+    append_new_rows(spark, chunks[1], store, keys, schema, "_batch", 1)
+    before = spark.read.parquet(store).count()
+    append_new_rows(spark, chunks[1], store, keys, schema, "_batch", 1)
+    got = read_store(spark, store, schema).drop("_batch")
+    assert got.count() == before == keep_first(feed, keys).count()
+    assert_same(got, keep_first(feed, keys).toPandas(), list(keys) + ["fetched_at"])
