@@ -7,8 +7,8 @@ corrected for chance agreement of four bits, and links are confirmed on the full
 
 A bucket never yields all its pairs. First every member is compared with a few members drawn
 from the bucket, and confirmed against the most similar one. That joins nearly every group.
-Afterwards only members that are still outside the main component of a bucket are compared with
-the others, so a large group of copies costs a few comparisons per member and no link is lost.
+Afterwards members that are still outside the main component of a bucket are compared with the
+others block by block, so a large group of copies yields few links and none is lost.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import hashlib
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ LANES = MINIMA * BITS // 64
 DRAWN = 4
 # Estimates scatter by about 0.04 around a similarity of 0.8; pairs down to this are confirmed.
 LEAST_ESTIMATE = 0.66
+# Sets that one task compares with one another.
+LEFT_BLOCK, RIGHT_BLOCK = 128, 512
 
 _FACTORS = stable_seed(range(MINIMA)).astype(np.uint32) | np.uint32(1)
 _OFFSETS = stable_seed(range(MINIMA, 2 * MINIMA)).astype(np.uint32)
@@ -90,8 +93,6 @@ def _alike(left: str, right: str, percent: int) -> Column:
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of `pairs` (`a`, `b`) whose full sets overlap by `percent` of their union."""
-    import pyarrow as pa
-
     def check(batches):
         for batch in batches:
             ends = [batch.column(i) for i in range(4)]
@@ -107,6 +108,60 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return full.select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
 
 
+def _overlaps(x: np.ndarray, values: np.ndarray, owners: np.ndarray, n: int) -> np.ndarray:
+    """How many values of `x` each of `n` sets has; `values` are theirs, sorted, with `owners`."""
+    low, high = (np.searchsorted(values, x, side=side) for side in ("left", "right"))
+    found = high - low
+    at = np.repeat(low - (np.cumsum(found) - found), found) + np.arange(found.sum())
+    return np.bincount(owners[at], minlength=n)
+
+
+def _confirm_in_blocks(left: DataFrame, right: DataFrame, sets: DataFrame, percent: int,
+                       path: str) -> DataFrame:
+    """Links between the `left` and `right` members (`team, rep, label`) of each team.
+
+    A team is cut into blocks on both sides and each task compares one block with another by
+    the sets themselves, so it holds a bounded number of sets and yields links, not pairs. Of a
+    member's links to one label, which is one component already, the first is enough.
+    """
+    def counted(side: DataFrame, name: str, size: int) -> DataFrame:
+        return side.groupBy("team").agg(F.ceil(F.count(F.lit(1)) / size).alias(name))
+
+    blocks = written(counted(left, "lefts", LEFT_BLOCK).join(
+        counted(right, "rights", RIGHT_BLOCK), "team"), path)
+    own = F.xxhash64("rep")
+    x = left.join(blocks, "team").select(
+        "team", F.pmod(own, F.col("lefts")).alias("i"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("rights") - 1)).alias("j"),
+        F.lit(True).alias("on_left"), "rep", "label")
+    y = right.join(blocks, "team").select(
+        "team", F.explode(F.sequence(F.lit(0).cast("long"), F.col("lefts") - 1)).alias("i"),
+        F.pmod(own, F.col("rights")).alias("j"), F.lit(False).alias("on_left"), "rep", "label")
+
+    def check(rows: pa.Table) -> pa.Table:
+        on_left = np.array(rows.column("on_left").to_pylist())
+        reps, labels = rows.column("rep").to_numpy(), rows.column("label").to_numpy()
+        members = [np.frombuffer(v, dtype=np.uint64) for v in rows.column("members").to_pylist()]
+        ours, theirs = np.flatnonzero(on_left), np.flatnonzero(~on_left)
+        links: list[tuple[int, int]] = []
+        if len(ours) and len(theirs):
+            sizes = np.array([len(members[i]) for i in theirs])
+            values = np.concatenate([members[i] for i in theirs])
+            order = np.argsort(values)
+            values, owners = values[order], np.repeat(np.arange(len(theirs)), sizes)[order]
+            for i in ours:
+                both = _overlaps(members[i], values, owners, len(theirs))
+                alike = theirs[100 * both >= percent * (len(members[i]) + sizes - both)]
+                alike = alike[labels[alike] != labels[i]]
+                first = np.unique(labels[alike], return_index=True)[1]
+                links += [(int(reps[i]), int(r)) for r in reps[alike[first]]]
+        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()),
+                         "b": pa.array([y for _, y in links], pa.int64())})
+
+    return (x.unionByName(y).join(sets, "rep").groupBy("team", "i", "j")
+            .applyInArrow(check, "a long, b long"))
+
+
 def _full_sets(keys: list[Any], texts: list[str]) -> list[Any]:
     return [keys, [pair_set(t).tobytes() for t in texts]]
 
@@ -154,21 +209,21 @@ def near_duplicates(docs: DataFrame, folder: str, percent: int = 80, key: str =
     links = written(_confirm(best, sets, percent), f"{folder}/confirmed")
     joined = written(connected_components(links, f"{folder}/joined"), f"{folder}/labels")
 
-    # Members that their bucket's main component has not taken in, against all others in it.
+    # Members that their bucket's main component has not taken in: each is compared with all of
+    # that component and with the other such members of the bucket.
     labelled = written(shared.select("band", "bucket", "rep").join(
         joined.withColumnRenamed("node", "rep"), "rep", "left").select(
         "band", "bucket", "rep", F.coalesce("component", "rep").alias("label")), f"{folder}/labelled")
     mixed = written(labelled.groupBy("band", "bucket", "label").count().groupBy("band", "bucket").agg(
         F.max_by("label", F.struct("count", "label")).alias("main"),
-        F.count(F.lit(1)).alias("labels")).where("labels > 1").drop("labels"), f"{folder}/mixed")
-    open_rows = written(labelled.join(mixed, ["band", "bucket"]).join(small, "rep"), f"{folder}/open")
-    x, y = open_rows.where("label <> main").alias("x"), open_rows.alias("y")
-    apart = ((F.col("x.band") == F.col("y.band")) & (F.col("x.bucket") == F.col("y.bucket"))
-             & (F.col("x.label") != F.col("y.label"))
-             & ((F.col("y.label") == F.col("y.main")) | (F.col("x.rep") < F.col("y.rep"))))
-    left = (x.join(y, apart & _alike("x", "y", percent))
-            .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct())
-    rest = _confirm(left.join(best, ["a", "b"], "left_anti"), sets, percent)
+        F.count(F.lit(1)).alias("labels")).where("labels > 1"), f"{folder}/mixed")
+    apart = written(labelled.join(mixed, ["band", "bucket"]).where("label <> main"), f"{folder}/apart")
+    to_main = apart.select(F.col("main").alias("team"), "rep", "label").distinct()
+    mains = labelled.select(F.col("label").alias("team"), "rep", "label").distinct().join(
+        apart.select(F.col("main").alias("team")).distinct(), "team", "left_semi")
+    among = apart.where("labels > 2").select(F.xxhash64("band", "bucket").alias("team"), "rep", "label")
+    rest = (_confirm_in_blocks(to_main, mains, sets, percent, f"{folder}/to_main")
+            .unionByName(_confirm_in_blocks(among, among, sets, percent, f"{folder}/among")))
     final = connected_components(links.unionByName(rest), f"{folder}/final")
 
     named_sets = written(reps.select("set_digest", "rep").join(
