@@ -56,7 +56,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, index: str, path: str,
     append_new(spark, batch, index, path, buckets)
     # The index files are read as plain Parquet here: both sides are then exchanged, which lets
     # adaptive execution split a digest that many rows share.
-    known = spark.read.parquet(path)
+    known = spark.read.schema(spark.table(index).schema).parquet(path)
     return (batch.join(known, "text_sha256", "left")
             .select("doc_id", "keep_id", "group_size",
                     F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
