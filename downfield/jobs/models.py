@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,10 +41,8 @@ def fold_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _walk(spark, data_dir, members):
     rows, feats, _ = _frame(spark, data_dir)
-    folds = ML.fold_list(_folds(rows))
-    preds = ML.walk_forward(spark, rows, feats, folds, members=members)
     path = run_dir(spark, "walk_forward")
-    preds.write.mode("overwrite").parquet(path)
+    ML.walk_forward(rows, feats, _folds(rows), members=members).write.parquet(path)
     rows.unpersist()
     return spark.read.parquet(path)
 
@@ -76,57 +73,67 @@ def model_path(spark: SparkSession, data_dir: str, target: str = "home_cover_spr
     return f"{shared_dir(spark)}/downfield/models/{target}/{digest}"
 
 
-def fit_and_save_final(spark: SparkSession, data_dir: str, target: str = "home_cover_spread"):
-    rows, feats, matchup = _frame(spark, data_dir, (target,))
+def _fit_and_save(spark, data_dir, rows, feats, target="home_cover_spread"):
     train = rows.where(F.col("target") == target)
     counts = train.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("p")).first()
     if not counts["n"]:
         raise ValueError(f"no labelled rows for {target}; cannot fit the final model")
-    model = ML.fit_ensemble(train, feats)
-    model.write().overwrite().save(model_path(spark, data_dir, target))
-    return model, counts, feats
+    ML.fit_final(train, feats, counts["n"]).withColumn("saved_at", F.current_timestamp()).write.mode(
+        "append").parquet(model_path(spark, data_dir, target))
+    return counts
+
+
+def fit_and_save_final(spark: SparkSession, data_dir: str, target: str = "home_cover_spread"):
+    """Fit the final model of one market and store it; returns its row counts and features."""
+    rows, feats, _ = _frame(spark, data_dir, (target,))
+    counts = _fit_and_save(spark, data_dir, rows, feats, target)
+    rows.unpersist()
+    return counts, feats
 
 
 def fit_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit scaler and ensemble on every game with a home-cover label and save them."""
-    _, counts, feats = fit_and_save_final(spark, data_dir)
+    counts, feats = fit_and_save_final(spark, data_dir)
     return spark.createDataFrame(
         [(int(counts["n"]), int(counts["p"] or 0), len(feats))],
         "train_rows bigint, positives bigint, n_features bigint")
 
 
-def score_games(spark: SparkSession, data_dir: str, model: PipelineModel) -> DataFrame:
+def load_model(spark: SparkSession, path: str) -> bytes:
+    """The newest of the models saved at `path`; earlier ones stay there."""
+    return bytes(spark.read.parquet(path).orderBy(F.desc("saved_at")).first()["model"])
+
+
+def score_games(spark: SparkSession, data_dir: str, model: bytes) -> DataFrame:
     """Score every stored game (played or not) with a fitted home-cover model."""
     extras = read_table(spark, data_dir, "advanced_games", missing_ok=True)
     frame, names = M.model_frame(build_matchup(spark, data_dir), extras)
-    scored = model.transform(frame.select("game_id", *[f"f__{n}" for n in names]))
-    return scored.select("game_id", F.least(F.greatest("prob", F.lit(0.0)), F.lit(1.0))
-                         .alias("prob"))
+    features = [f"f__{n}" for n in names]
+    return ML.score(frame.select("game_id", *features), features, model)
 
 
 def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the saved home-cover model (fitting and saving it first if none exists)."""
     from downfield.sources.ingest import path_exists
     path = model_path(spark, data_dir)
-    if not path_exists(spark, f"{path}/metadata"):
+    if not path_exists(spark, f"{path}/_SUCCESS"):
         fit_and_save_final(spark, data_dir)
-    return score_games(spark, data_dir, PipelineModel.load(path))
+    return score_games(spark, data_dir, load_model(spark, path))
 
 
 def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward ensemble, value bets, settled ledger and per-market summary; then fit and
     save the final model. Returns the summary; the ledger is written beside it."""
     rows, feats, matchup = _frame(spark, data_dir)
-    folds = ML.fold_list(_folds(rows))
     root = run_dir(spark, "backtest")
-    ML.walk_forward(spark, rows, feats, folds).write.mode("overwrite").parquet(f"{root}/predictions")
+    ML.walk_forward(rows, feats, _folds(rows)).write.parquet(f"{root}/predictions")
     preds = spark.read.parquet(f"{root}/predictions").join(
         rows.select("target", "game_id", F.col("label").cast("int").alias("label")),
         ["target", "game_id"])
     ledger = B.bet_ledger(B.value_bets(B.pick_side(preds, matchup)), matchup)
-    ledger.write.mode("overwrite").parquet(f"{root}/ledger")
+    ledger.write.parquet(f"{root}/ledger")
     summary = B.backtest_summary(spark, spark.read.parquet(f"{root}/ledger"))
-    summary.write.mode("overwrite").parquet(f"{root}/summary")
+    summary.write.parquet(f"{root}/summary")
+    _fit_and_save(spark, data_dir, rows, feats)
     rows.unpersist()
-    fit_and_save_final(spark, data_dir)
     return spark.read.parquet(f"{root}/summary")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from downfield.jobs import models as J
 from downfield.jobs import players, teams
+from downfield.operators import boosting
 from downfield.operators import models as ML
 from downfield.operators.windows import trailing_means
 from tests.conftest import data_root
@@ -21,11 +22,11 @@ def _tiny():
 
 def test_saved_model_reloads_and_scores_identically(spark):
     d = _tiny()
-    model, counts, feats = J.fit_and_save_final(spark, d)
+    counts, feats = J.fit_and_save_final(spark, d)
     assert counts["n"] > 0 and len(feats) >= 20
+    model = J.load_model(spark, J.model_path(spark, d))
     before = {r.game_id: r.prob for r in J.score_games(spark, d, model).collect()}
-    after = {r.game_id: r.prob
-             for r in J.score_games(spark, d, PipelineModel.load(J.model_path(spark, d))).collect()}
+    after = {r.game_id: r.prob for r in J.score_saved_model(spark, d).collect()}
     assert before.keys() == after.keys() and before
     assert all(abs(before[k] - after[k]) <= 1e-9 for k in before)
     assert all(0.0 <= p <= 1.0 for p in after.values())
@@ -44,21 +45,40 @@ def test_final_model_fails_without_labels(spark, tmp_path):
         J.fit_final_model(spark, str(tmp_path))
 
 
-def test_population_standardizer(spark):
-    df = spark.createDataFrame([(2.0, 1.0), (4.0, 1.0)], "x double, c double")
-    model = ML.PopulationStandardizer(inputCols=["x", "c"]).fit(df)
-    out = model.transform(spark.createDataFrame([(5.0, 3.0)], "x double, c double")).first()
-    assert [r.x for r in model.transform(df).collect()] == [-1.0, 1.0]
-    assert out.x == 2.0 and out.c == 2.0
-
-
-def test_soft_vote_weights(spark):
-    from pyspark.ml.linalg import Vectors
-    df = spark.createDataFrame([(Vectors.dense([0.4, 0.6]), Vectors.dense([0.6, 0.4]),
-                                 Vectors.dense([0.2, 0.8]))], ["a", "b", "c"])
-    out = ML.SoftVote(inputCols=["a", "b", "c"], outputCol="p",
-                      weights=list(ML.VOTE_WEIGHTS)).transform(df).first().p
-    assert out == pytest.approx(0.68)
+def test_trees_learn_a_rule_that_no_line_separates():
+    draw = np.random.default_rng(1)
+    x = draw.normal(size=(400, 6))
+    y = (x[:, 0] * x[:, 1] > 0).astype(float)
+    for settings in (boosting.WEIGHTED, boosting.UNWEIGHTED):
+        nodes = boosting.fit_trees(x[:300], y[:300], np.ones(300), settings)
+        assert len(nodes) == settings.trees
+        assert ((boosting.tree_chances(nodes, x[300:]) > 0.5) == y[300:]).mean() > 0.8
+
+
+def test_logistic_is_at_the_minimum_of_its_loss():
+    draw = np.random.default_rng(2)
+    x = draw.normal(size=(60, 90))
+    y = (draw.random(60) < 0.3).astype(float)
+    w = boosting.fit_logistic(x, y)
+    full = np.hstack((x, np.ones((60, 1))))
+    weights = np.where(y == 1, 30 / y.sum(), 30 / (60 - y.sum()))
+    assert np.abs(w + full.T @ (weights * (1 / (1 + np.exp(-full @ w)) - y))).max() < 1e-6
+
+
+def test_members_are_voted_by_weight():
+    x = np.zeros((1, 1))
+    margins = {"weighted": 0.6, "unweighted": 0.8}
+    model = {k: np.array([[[-1, 0, 0, 0, np.log(p / (1 - p))]]]) for k, p in margins.items()}
+    model |= {"logistic": np.array([0.0, np.log(0.4 / 0.6)]), "mean": np.zeros(1), "scale": np.ones(1)}
+    assert boosting.vote(model, x)[0] == pytest.approx(0.68)
+
+
+def test_walk_forward_ensemble_beats_the_base_rate(spark, sf_dir):
+    rows, _, _ = J._frame(spark, sf_dir)
+    found = J.walk_forward_predict(spark, sf_dir)
+    assert found.where("prob < 0 OR prob > 1 OR prob IS NULL").count() == 0
+    loss = ML.log_loss_vs_base_rate(found, rows, J._folds(rows)).where("target = 'home_win'").first()
+    assert loss["model_log_loss"] < loss["base_rate_log_loss"]
 
 
 def test_fold_standardize_uses_training_rows_only(spark, sf_dir):
