@@ -160,13 +160,16 @@ def coverage_shares(plays: DataFrame, pairs: Sequence[tuple[str, str]] | None =
     """Per defence-week and (coverage, scheme) pair: plays and share of the week's plays.
 
     One aggregation counts every pair at once, so pairs a defence never showed get 0 without
-    joining the defence-weeks to the pair list.
+    joining the defence-weeks to the pair list. Without any coverage there are no rows.
     """
     if pairs is None:
         pairs = coverage_pairs(plays)
     counted = _covered(plays, "defteam")
     aggs = [F.count_if((F.col("coverage") == c) & (F.col("scheme") == s)).alias(f"p{i}")
             for i, (c, s) in enumerate(pairs)]
+    if not pairs:
+        return counted.select("season", "week", "defteam", "coverage", "scheme",
+                              F.lit(0).cast("long").alias("plays"), F.lit(0.0).alias("share")).limit(0)
     wide = counted.groupBy("season", "week", "defteam").agg(
         F.count(F.lit(1)).alias("total"), *aggs)
     long = wide.select("season", "week", "defteam", "total", F.inline(F.array(*[
@@ -250,27 +253,24 @@ def coverage_history(long: DataFrame) -> DataFrame:
     })
 
 
-def coverage_history_wide(history: DataFrame) -> DataFrame:
-    """One row per player, season, week and role with lower-case columns
-    `last3_{metric}_{coverage}_{scheme}` and `s2d_...`.
+def coverage_history_wide(history: DataFrame,
+                          grain: Sequence[str] = ("player_id", "season", "week", "role")) -> DataFrame:
+    """One row per `grain` with lower-case columns `last3_{metric}_{coverage}_{scheme}` and
+    `s2d_...`.
 
-    Rows and columns without any history are absent; other gaps are 0. The column list comes
-    from one small distinct-values job over the long table.
+    Rows and columns without any history are absent; other gaps are 0. Metric names carry the
+    role, so a grain without it merges a player's roles before the gaps are filled. The column
+    list comes from one small distinct-values job over the long table.
     """
     keyed = (history.where(F.col("last3").isNotNull() | F.col("season_to_date").isNotNull())
                     .withColumn("key", F.lower(F.concat_ws("_", "metric", "coverage", "scheme"))))
     present = (keyed.groupBy("key").agg(F.count("last3").alias("n3"),
                                         F.count("season_to_date").alias("ns"))
                     .orderBy("key").collect())
-    aggs = []
-    for r in present:
-        if r["n3"]:
-            aggs.append(F.coalesce(F.max(F.when(F.col("key") == r["key"], F.col("last3"))),
-                                   F.lit(0.0)).alias(f"last3_{r['key']}"))
-        if r["ns"]:
-            aggs.append(F.coalesce(F.max(F.when(F.col("key") == r["key"],
-                                                F.col("season_to_date"))),
-                                   F.lit(0.0)).alias(f"s2d_{r['key']}"))
-    if not aggs:
-        return keyed.select("player_id", "season", "week", "role").where(F.lit(False))
-    return keyed.groupBy("player_id", "season", "week", "role").agg(*aggs)
+    if not present:
+        return keyed.select(*grain).limit(0)
+    wide = keyed.groupBy(*grain).pivot("key", [r["key"] for r in present]).agg(
+        F.max("last3").alias("last3"), F.max("season_to_date").alias("s2d"))
+    columns = [(f"{r['key']}_{name}", f"{name}_{r['key']}") for r in present
+               for name, n in (("last3", r["n3"]), ("s2d", r["ns"])) if n]
+    return wide.select(*grain, *(F.coalesce(F.col(f"`{c}`"), F.lit(0.0)).alias(n) for c, n in columns))

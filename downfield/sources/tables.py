@@ -27,6 +27,8 @@ def table_path(data_dir: str, name: str) -> str:
 def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFrame:
     """Check that every declared column exists, cast it to its declared type, keep extras.
 
+    Text in a number column that is no number becomes NULL.
+
     Declared columns come first in declared order; undeclared columns pass through after them.
     Column names are compared exactly, so names differing only in case are rejected.
     """
@@ -44,7 +46,8 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFra
     for field in schema.fields:
         c = F.col(f"`{field.name}`")
         if present[field.name] != field.dataType:
-            c = c.cast(field.dataType)
+            text = isinstance(present[field.name], T.StringType) and isinstance(field.dataType, T.NumericType)
+            c = c.try_cast(field.dataType) if text else c.cast(field.dataType)
         cols.append(c.alias(field.name))
     cols += [F.col(f"`{c}`") for c in df.columns if c not in declared]
     return df.select(*cols)
