@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from downfield.jobs.teams import STORED_GAMES_SQL, _efficiency_sql, _rolling_sql
 from downfield.operators import markets as M
 from downfield.operators.cleaning import clean_schedules
+from downfield.operators.players import fantasy_points, team_fantasy_form
 from downfield.operators.teams import EFFICIENCY_METRICS, SCORING_METRICS, team_game_features
-from downfield.sources import read_table, stored_games, stored_plays
+from downfield.sources import read_table, stored_games, stored_player_weeks, stored_plays
 
 MARKET_PRICES_SQL = "WITH " + STORED_GAMES_SQL + """,
 p AS (
@@ -185,7 +186,8 @@ def build_matchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matchup table from cleaned stored games and the team-game features."""
     games = stored_games(spark, data_dir)
     features = team_game_features(games, stored_plays(spark, data_dir))
-    return M.matchup_table(clean_schedules(games), features)
+    weekly = fantasy_points(stored_player_weeks(spark, data_dir))
+    return M.matchup_table(clean_schedules(games), features, team_fantasy_form(weekly, games))
 
 
 def matchup_table(spark: SparkSession, data_dir: str) -> DataFrame:

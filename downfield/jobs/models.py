@@ -7,25 +7,25 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downfield.jobs.markets import build_matchup
+from downfield.functions import parse_gameday
+from downfield.jobs.markets import build_matchup, stored_labels
 from downfield.operators import bets as B
 from downfield.operators import markets as M
 from downfield.operators import models as ML
 from downfield.session import run_dir, shared_dir
-from downfield.sources import read_table
+from downfield.sources import read_table, stored_games
 
 
 def _frame(spark: SparkSession, data_dir: str, targets=M.TARGETS):
     """Labelled rows with zero-filled model features, cached for reuse across folds."""
     extras = read_table(spark, data_dir, "advanced_games", missing_ok=True)
-    matchup = build_matchup(spark, data_dir)
-    frame, names = M.model_frame(matchup, extras)
+    frame, names = M.model_frame(build_matchup(spark, data_dir), extras)
     feats = [f"f__{n}" for n in names]
     labelled = M.labelled_rows(frame.select("game_id", "season", "week", *M.TARGETS),
                                targets)
     rows = (labelled.join(frame.select("game_id", *feats), "game_id")
                     .withColumn("label", F.col("label").cast("double")))
-    return rows.cache(), feats, matchup
+    return rows.cache(), feats
 
 
 def _folds(rows: DataFrame) -> DataFrame:
@@ -35,12 +35,12 @@ def _folds(rows: DataFrame) -> DataFrame:
 
 def fold_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fold's rows standardised by that fold's training mean and population deviation."""
-    rows, feats, _ = _frame(spark, data_dir)
+    rows, feats = _frame(spark, data_dir)
     return ML.fold_standardize(rows, feats, _folds(rows))
 
 
 def _walk(spark, data_dir, members):
-    rows, feats, _ = _frame(spark, data_dir)
+    rows, feats = _frame(spark, data_dir)
     path = run_dir(spark, "walk_forward")
     ML.walk_forward(rows, feats, _folds(rows), members=members).write.parquet(path)
     rows.unpersist()
@@ -85,7 +85,7 @@ def _fit_and_save(spark, data_dir, rows, feats, target="home_cover_spread"):
 
 def fit_and_save_final(spark: SparkSession, data_dir: str, target: str = "home_cover_spread"):
     """Fit the final model of one market and store it; returns its row counts and features."""
-    rows, feats, _ = _frame(spark, data_dir, (target,))
+    rows, feats = _frame(spark, data_dir, (target,))
     counts = _fit_and_save(spark, data_dir, rows, feats, target)
     rows.unpersist()
     return counts, feats
@@ -121,16 +121,28 @@ def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_games(spark, data_dir, load_model(spark, path))
 
 
+def upcoming_spread_bets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price the spread of every game without a result with the saved home-cover model."""
+    return B.upcoming_spread_bets(score_saved_model(spark, data_dir), stored_games(spark, data_dir))
+
+
+def prediction_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log loss and Brier score of the walk-forward ensemble against the past rate alone."""
+    labels = M.labelled_rows(stored_labels(spark, data_dir))
+    return ML.scorecard(walk_forward_predict(spark, data_dir), labels, M.fold_counts(labels))
+
+
 def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward ensemble, value bets, settled ledger and per-market summary; then fit and
     save the final model. Returns the summary; the ledger is written beside it."""
-    rows, feats, matchup = _frame(spark, data_dir)
+    rows, feats = _frame(spark, data_dir)
+    games = stored_games(spark, data_dir).withColumn("gameday", parse_gameday("gameday"))
     root = run_dir(spark, "backtest")
     ML.walk_forward(rows, feats, _folds(rows)).write.parquet(f"{root}/predictions")
     preds = spark.read.parquet(f"{root}/predictions").join(
         rows.select("target", "game_id", F.col("label").cast("int").alias("label")),
         ["target", "game_id"])
-    ledger = B.bet_ledger(B.value_bets(B.pick_side(preds, matchup)), matchup)
+    ledger = B.bet_ledger(B.value_bets(B.pick_side(preds, games)), games)
     ledger.write.parquet(f"{root}/ledger")
     summary = B.backtest_summary(spark, spark.read.parquet(f"{root}/ledger"))
     summary.write.parquet(f"{root}/summary")

@@ -39,6 +39,24 @@ lookup AS (
     ON w.season = b.season AND w.week = b.week AND w.recent_team = b.team
 )"""
 
+TEAM_FANTASY_FORM_SQL = "WITH " + STORED_WEEKS_SQL + ",\n" + STORED_GAMES_SQL + """,
+weeks AS (
+  SELECT season, week, home_team AS team FROM stored_games
+  UNION
+  SELECT season, week, away_team FROM stored_games
+),
+sums AS (
+  SELECT season, week, recent_team AS team, sum(fantasy_points_fanduel) AS fantasy_points
+  FROM scored GROUP BY ALL
+)
+SELECT season, week, team, fantasy_points,
+  coalesce(avg(fantasy_points) OVER (w ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING), 0) AS rolling_fantasy_points_3_weeks,
+  coalesce(avg(fantasy_points) OVER (w ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING), 0) AS rolling_fantasy_points_5_weeks,
+  coalesce(avg(fantasy_points) OVER (w ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING), 0) AS rolling_fantasy_points_8_weeks
+FROM weeks LEFT JOIN sums USING (season, week, team)
+WINDOW w AS (PARTITION BY team ORDER BY season, week)
+"""
+
 PLAYER_GAME_LOOKUP_SQL = "WITH " + LOOKUP_SQL + """
 SELECT player_id, season, week, recent_team, game_id, gameday, is_home FROM lookup
 """
@@ -189,6 +207,11 @@ def fantasy_points(spark: SparkSession, data_dir: str) -> DataFrame:
                                                  "fantasy_points_fanduel")
 
 
+def team_fantasy_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing fantasy points of every team before each week it plays."""
+    return P.team_fantasy_form(_scored_weeks(spark, data_dir), stored_games(spark, data_dir))
+
+
 def player_game_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Game, date and venue of every stored player-week."""
     return P.player_game_lookup(stored_player_weeks(spark, data_dir),

@@ -265,7 +265,7 @@ def team_game_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_efficiency_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing means of the efficiency metrics before every team-game."""
     eff, rows = _efficiency_rows(spark, data_dir)
-    out = T.team_efficiency_form(eff, team_rows=rows)
+    out = T.team_efficiency_form(eff)
     return out.select("game_id", "team", *[f"rolling_{m}_{w}_games"
                                            for m in T.EFFICIENCY_METRICS for w in (3, 5, 8)])
 

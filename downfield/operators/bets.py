@@ -11,12 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from downfield.functions import decimal_odds, implied_probability
+from downfield.functions import decimal_odds, implied_probability, parse_gameday
 from downfield.operators.markets import MARKET_SIDES, TARGETS
 
 STAKE = 10.0
 VALUE_THRESHOLD = 0.02
 
+# Minimum edges to choose from, in rising order.
+EDGE_THRESHOLDS = (0.0, 0.02, 0.04, 0.06, 0.08, 0.10)
+
 LEDGER_COLUMNS = (
     "game_id", "season", "week", "gameday", "home_team", "away_team", "target", "bet_side",
     "model_prob", "implied_prob", "edge", "original_odds", "decimal_odds", "true_outcome",
@@ -57,13 +60,20 @@ def pick_side(predictions: DataFrame, games: DataFrame) -> DataFrame:
          .alias("true_outcome"))
 
 
-def value_bets(sides: DataFrame, threshold: float = VALUE_THRESHOLD) -> DataFrame:
-    """Priced sides whose model probability beats the implied one by more than `threshold`."""
-    edge = F.col("model_prob") - F.col("implied_prob")
+def _priced(sides: DataFrame) -> DataFrame:
+    """Sides that can be bet on and settled, with their edge over the price."""
     return (sides.where(F.col("implied_prob").isNotNull() & F.col("decimal_odds").isNotNull()
                         & F.col("true_outcome").isNotNull())
-                 .withColumn("edge", edge)
-                 .where(F.col("edge") > threshold))
+                 .withColumn("edge", F.col("model_prob") - F.col("implied_prob")))
+
+
+def _profit(stake: float) -> Column:
+    return F.when(F.col("true_outcome") == 1, stake * (F.col("decimal_odds") - 1.0)).otherwise(F.lit(-stake))
+
+
+def value_bets(sides: DataFrame, threshold: float = VALUE_THRESHOLD) -> DataFrame:
+    """Priced sides whose model probability beats the implied one by more than `threshold`."""
+    return _priced(sides).where(F.col("edge") > threshold)
 
 
 def bet_ledger(bets: DataFrame, games: DataFrame, stake: float = STAKE) -> DataFrame:
@@ -74,8 +84,7 @@ def bet_ledger(bets: DataFrame, games: DataFrame, stake: float = STAKE) -> DataF
     return (bets.join(info, "game_id", "left")
                 .withColumns({
                     "predicted_outcome": F.lit(1),
-                    "profit_loss": F.when(won, stake * (F.col("decimal_odds") - 1.0))
-                                    .otherwise(F.lit(-stake)),
+                    "profit_loss": _profit(stake),
                     "outcome_str": F.when(won, F.lit("Win")).otherwise(F.lit("Loss")),
                 })
                 .select(*LEDGER_COLUMNS))
@@ -101,6 +110,61 @@ def backtest_summary(spark: SparkSession, ledger: DataFrame,
         F.coalesce(F.try_divide(100.0 * profit, wagered), F.lit(0.0)).alias("roi")))
 
 
+def tuned_thresholds(sides: DataFrame, thresholds: Sequence[float] = EDGE_THRESHOLDS,
+                     fixed: float = VALUE_THRESHOLD, stake: float = STAKE) -> DataFrame:
+    """Bet every season with the minimum edge that earned most in earlier seasons.
+
+    `sides` are picked sides with their `season`; `fixed` is one of `thresholds` and serves the
+    first season of a market. Of equally good thresholds the lowest is taken. Returns one row per
+    market and season: `threshold`, its `past_profit`, this season's `bets` and `profit`, and
+    those of the fixed threshold. Bets are summed per season before anything is compared, so the
+    windows only see one row per season.
+    """
+    totals = []
+    for i, least in enumerate(thresholds):
+        taken = F.col("edge") - least > 1e-9
+        totals += [F.count_if(taken).alias(f"bets_{i}"),
+                   F.sum(F.when(taken, _profit(stake)).otherwise(0.0)).alias(f"profit_{i}")]
+    seasons = _priced(sides).groupBy("target", "season").agg(*totals)
+    before = Window.partitionBy("target").orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
+    options = F.array(*[F.struct(
+        F.lit(float(least)).alias("threshold"), F.sum(f"profit_{i}").over(before).alias("past_profit"),
+        F.col(f"bets_{i}").alias("bets"), F.col(f"profit_{i}").alias("profit"))
+        for i, least in enumerate(thresholds)])
+    usual = F.col("options")[list(thresholds).index(fixed)]
+    best = F.array_max(F.transform("options", lambda o: o["past_profit"]))
+    tuned = F.filter("options", lambda o: o["past_profit"] >= best - 1e-6)[0]
+    chosen = seasons.select("target", "season", options.alias("options")).select(
+        "target", "season", F.when(best.isNull(), usual).otherwise(tuned).alias("own"), usual.alias("usual"))
+    return chosen.select(
+        "target", "season", "own.threshold", F.coalesce("own.past_profit", F.lit(0.0)).alias("past_profit"),
+        "own.bets", "own.profit", F.col("usual.bets").alias("fixed_bets"),
+        F.col("usual.profit").alias("fixed_profit"))
+
+
+def upcoming_spread_bets(scored: DataFrame, games: DataFrame,
+                         threshold: float = VALUE_THRESHOLD) -> DataFrame:
+    """The spread of every game without a result, priced on the side the model favours.
+
+    `scored` has each game's chance that the home team covers, as `prob`. `is_bet` tells whether
+    the edge over the price passes `threshold`; games without odds or a line are never bets.
+    """
+    home_side, home_odds, away_side, away_odds = MARKET_SIDES["home_cover_spread"]
+    home = F.col("prob") >= 0.5
+    odds = F.when(home, F.col(home_odds)).otherwise(F.col(away_odds))
+    offers = (games.where(F.col("home_score").isNull() | F.col("away_score").isNull())
+              .join(scored, "game_id").select(
+        "game_id", "season", "week", parse_gameday("gameday").alias("gameday"), "home_team", "away_team",
+        "spread_line", F.col("prob").alias("home_cover_prob"),
+        F.when(home, home_side).otherwise(away_side).alias("bet_side"),
+        F.when(home, F.col("prob")).otherwise(1 - F.col("prob")).alias("model_prob"),
+        odds.alias("original_odds"), implied_probability(odds).alias("implied_prob"),
+        decimal_odds(odds).alias("decimal_odds")))
+    edge = F.col("model_prob") - F.col("implied_prob")
+    worth = (edge > threshold) & F.col("decimal_odds").isNotNull() & F.col("spread_line").isNotNull()
+    return offers.withColumns({"edge": edge, "is_bet": F.coalesce(worth, F.lit(False))})
+
+
 def sample_bets(ledger: DataFrame, n: int = 5) -> DataFrame:
     """The first `n` bets of each market in time order, with their rank.
 

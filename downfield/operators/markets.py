@@ -134,24 +134,34 @@ def rolling_columns(metrics: Sequence[str], widths: Sequence[int] = (3, 5, 8)) -
     return [f"rolling_{m}_{w}_games" for m in metrics for w in widths]
 
 
-def matchup_table(games: DataFrame, team_features: DataFrame) -> DataFrame:
+def matchup_table(games: DataFrame, team_features: DataFrame,
+                  fantasy_form: DataFrame | None = None) -> DataFrame:
     """One row per game: game facts, labels, prices, and home_/away_ copies of each side's
     pre-game team features.
 
-    `games` are cleaned stored games (typed date, imputed weather). The feature table is
-    partitioned by game once; its home and away halves come from that one exchange, so the
-    self-join on game_id adds no shuffle of its own.
+    `games` are cleaned stored games (typed date, imputed weather). Both sides of a game are
+    picked in one aggregation, so the team features are computed once. `fantasy_form` adds each
+    team's trailing fantasy points by season and week.
     """
     side_cols = [c for c in team_features.columns
                  if c in SIDE_COLUMNS or c.startswith("rolling_")]
-    by_game = team_features.select("game_id", "is_home", *side_cols).repartition("game_id")
-    home = by_game.where(F.col("is_home") == 1).select(
-        "game_id", *[F.col(c).alias(f"home_{c}") for c in side_cols])
-    away = by_game.where(F.col("is_home") == 0).select(
-        "game_id", *[F.col(c).alias(f"away_{c}") for c in side_cols])
+    values = F.struct(*side_cols)
+    sides = team_features.groupBy("game_id").agg(
+        F.any_value(F.when(F.col("is_home") == 1, values), F.lit(True)).alias("home"),
+        F.any_value(F.when(F.col("is_home") == 0, values), F.lit(True)).alias("away"))
+    sides = sides.select("game_id", *[F.col(f"{side}.{c}").alias(f"{side}_{c}")
+                                      for side in ("home", "away") for c in side_cols])
     base = market_labels(market_prices(games)).withColumnRenamed("temp", "temperature")
     base = base.withColumn("score_differential", F.col("home_score") - F.col("away_score"))
-    return base.join(home, "game_id", "left").join(away, "game_id", "left")
+    joined = base.join(sides, "game_id", "left")
+    if fantasy_form is not None:
+        form_cols = [c for c in fantasy_form.columns if c.startswith("rolling_")]
+        for side in ("home", "away"):
+            form = fantasy_form.select("season", "week", F.col("team").alias(f"{side}_team"),
+                                       *[F.col(c).alias(f"{side}_team_{c}") for c in form_cols])
+            joined = joined.join(form, ["season", "week", f"{side}_team"], "left")
+        joined = joined.select(*base.columns, *[c for c in joined.columns if c not in base.columns])
+    return joined
 
 
 def matchup_edges(matchup: DataFrame) -> DataFrame:

@@ -117,7 +117,23 @@ def player_form_by_venue(lookup: DataFrame, stats: Sequence[str] = MATCHUP_STATS
     """Trailing means over the player's earlier games at the same venue type."""
     return trailing_means(lookup, ["player_id", "is_home"],
                           ["season", "week", "gameday", "game_id"], stats, widths,
-                          template="rolling_{metric}_home_{width}_weeks", null_key_fill=True)
+                          template="rolling_{metric}_home_{width}_weeks", null_key_fill=True,
+                          split_on=("season", "week"))
+
+
+def team_fantasy_form(weekly: DataFrame, games: DataFrame,
+                      widths: Sequence[int] = DEFAULT_WIDTHS) -> DataFrame:
+    """Trailing mean of each team's summed fantasy points over its previous weeks with a game.
+
+    One row per season, week and team with a game. `weekly` has `fantasy_points_fanduel`. A week
+    without any player of the team has no points but takes its place among the previous weeks.
+    """
+    scored = (weekly.groupBy("season", "week", F.col("recent_team").alias("team"))
+              .agg(F.sum("fantasy_points_fanduel").alias("fantasy_points")))
+    weeks = schedule_by_team(games).select("season", "week", "team").distinct()
+    return trailing_means(weeks.join(scored, ["season", "week", "team"], "left"), ["team"],
+                          list(PLAYER_ORDER), ["fantasy_points"], widths,
+                          template="rolling_{metric}_{width}_weeks")
 
 
 def player_usage_form(weekly: DataFrame, stats: Sequence[str] = USAGE_STATS,

@@ -35,24 +35,8 @@ EFFICIENCY_METRICS = (
 
 TEAM_ORDER = ("gameday", "game_id")
 
-# Above this many rows for one team, a single window task would sort too much: the team
-# windows switch to the skew-safe indexed strategy.
-HOT_TEAM_ROWS = 2_000_000
-
-
-def hot_bucket(team_rows: DataFrame, skew_safe: bool | None,
-               max_rows: int = HOT_TEAM_ROWS) -> str | None:
-    """Bucket column for the team windows, or None for the plain window.
-
-    With skew_safe None the choice is made from the data: one aggregation counts rows per
-    team (on schedule-derived rows, before any play work) and the indexed strategy is used
-    only when the largest team exceeds `max_rows`.
-    """
-    if skew_safe is None:
-        top = team_rows.groupBy("team").agg(F.count(F.lit(1)).alias("n")) \
-                       .agg(F.max("n").alias("n")).first()["n"]
-        skew_safe = bool(top) and top > max_rows
-    return "gameday" if skew_safe else None
+# One team can play a large share of all games, so team windows are cut by date.
+TEAM_DATES = ("gameday",)
 
 
 def _total_over() -> F.Column:
@@ -119,11 +103,10 @@ def team_perspective(games: DataFrame) -> DataFrame:
     return rows.select(*TEAM_PERSPECTIVE_COLUMNS)
 
 
-def team_scoring_form(team_rows: DataFrame, widths: Sequence[int] = DEFAULT_WIDTHS,
-                      skew_safe: bool | None = None) -> DataFrame:
+def team_scoring_form(team_rows: DataFrame, widths: Sequence[int] = DEFAULT_WIDTHS) -> DataFrame:
     """Trailing points for, against and margin over each team's previous games."""
     return trailing_means(team_rows, ["team"], list(TEAM_ORDER), SCORING_METRICS, widths,
-                          hot_bucket=hot_bucket(team_rows, skew_safe))
+                          split_on=TEAM_DATES)
 
 
 def play_flags(plays: DataFrame) -> DataFrame:
@@ -306,28 +289,21 @@ def team_game_efficiency(team_rows: DataFrame, plays: DataFrame) -> DataFrame:
     return joined.withColumns({m: F.coalesce(F.col(m), F.lit(0.0)) for m in EFFICIENCY_METRICS})
 
 
-def team_efficiency_form(efficiency_rows: DataFrame, widths: Sequence[int] = DEFAULT_WIDTHS,
-                         skew_safe: bool | None = None,
-                         team_rows: DataFrame | None = None) -> DataFrame:
-    """Trailing means of the twelve efficiency metrics over each team's previous games.
-
-    `team_rows` (the rows before plays were joined) makes the skew check cheap.
-    """
-    bucket = hot_bucket(team_rows if team_rows is not None else efficiency_rows, skew_safe)
+def team_efficiency_form(efficiency_rows: DataFrame,
+                         widths: Sequence[int] = DEFAULT_WIDTHS) -> DataFrame:
+    """Trailing means of the twelve efficiency metrics over each team's previous games."""
     return trailing_means(efficiency_rows, ["team"], list(TEAM_ORDER), EFFICIENCY_METRICS,
-                          widths, hot_bucket=bucket)
+                          widths, split_on=TEAM_DATES)
 
 
 def team_game_features(games: DataFrame, plays: DataFrame | None,
-                       widths: Sequence[int] = DEFAULT_WIDTHS,
-                       skew_safe: bool | None = None) -> DataFrame:
+                       widths: Sequence[int] = DEFAULT_WIDTHS) -> DataFrame:
     """The team-game feature table: two-sided game rows, scoring form and, with plays,
     per-game efficiency and efficiency form. All trailing means share one window plan."""
     rows = team_perspective(games)
-    bucket = hot_bucket(rows, skew_safe)
     metrics = list(SCORING_METRICS)
     if plays is not None:
         rows = team_game_efficiency(rows, plays)
         metrics += list(EFFICIENCY_METRICS)
     return trailing_means(rows, ["team"], list(TEAM_ORDER), metrics, widths,
-                          hot_bucket=bucket)
+                          split_on=TEAM_DATES)

@@ -4,15 +4,12 @@
 w rows, never including the current row. A NULL value takes a slot but is not averaged, and
 a row with no earlier non-NULL value gets `fill`. Frames count rows, not calendar time.
 
-Two physical strategies give identical results:
-
-* ``window`` — one Window spec shared by every metric and width: one exchange on the entity
-  key, one sort, one window node. Right when no single entity holds a large share of rows.
-* ``indexed`` — for panels with a hot entity (one team can play a fifth of all games).
-  Rows get a dense position per entity computed from small per-(entity, bucket) counts, where
-  `bucket` is a coarse column monotone in the order (a game date). Each row then sends its
-  values to its next max(w) positions and one aggregation keyed by (entity, position) forms
-  every mean. No task ever holds a whole entity: the widest group is one (entity, bucket).
+Most entities are small, so one Window spec is shared by every metric and width: one exchange on
+the entity key, one sort, one window node. A panel with a hot entity (one team can play a fifth of
+all games) names `split_on`, the leading order columns with few values per entity, such as a date.
+The entity's rows are then numbered from small counts per date and cut into chunks of fixed
+length, each of which also gets the last rows of the chunk before it as history. So no task ever
+holds a whole entity, and at every size the plan and the result are the same.
 """
 
 from __future__ import annotations
@@ -24,6 +21,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_WIDTHS = (3, 5, 8)
 
+# Rows of one entity that one window group holds, besides its history.
+CHUNK_ROWS = 50_000
+
 
 def _name(template: str, metric: str, width: int) -> str:
     return template.format(metric=metric, width=width)
@@ -39,19 +39,28 @@ def _null_key(keys: Sequence[str]) -> Column:
 def trailing_means(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str],
                    metrics: Sequence[str], widths: Sequence[int] = DEFAULT_WIDTHS,
                    template: str = "rolling_{metric}_{width}_games", fill: float | None = 0.0,
-                   null_key_fill: bool = False, hot_bucket: str | None = None) -> DataFrame:
+                   null_key_fill: bool = False, split_on: Sequence[str] = (),
+                   chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Append trailing means of `metrics` to `df`.
 
     partition_by: entity key; order_by: a total order within the entity.
     fill: value where no earlier non-NULL value exists (None keeps NULL).
     null_key_fill: rows with a NULL entity key part get `fill` instead of a grouped mean.
-    hot_bucket: use the skew-safe ``indexed`` strategy with this bucket column.
+    split_on: leading columns of `order_by` by which large entities are cut into chunks of
+    `chunk_rows`, which is at least the largest width.
     """
-    if hot_bucket is None:
-        out = _window_strategy(df, partition_by, order_by, metrics, widths, template)
-    else:
-        out = _indexed_strategy(df, partition_by, order_by, metrics, widths, template,
-                                hot_bucket)
+    groups, order = list(partition_by), list(order_by)
+    rows = df
+    if split_on:
+        rows = _in_chunks(df, groups, order, list(split_on), chunk_rows, max(widths))
+        groups, order = [*groups, "_chunk"], ["_place"]
+    spec = Window.partitionBy(*groups).orderBy(*order)
+    out = rows.withColumns({
+        _name(template, m, w): F.avg(F.col(m).cast("double")).over(spec.rowsBetween(-w, -1))
+        for m in metrics for w in widths
+    })
+    if split_on:
+        out = out.where("NOT _history").drop("_chunk", "_place", "_history")
     names = [_name(template, m, w) for m in metrics for w in widths]
     fixes = {}
     for n in names:
@@ -64,43 +73,25 @@ def trailing_means(df: DataFrame, partition_by: Sequence[str], order_by: Sequenc
     return out.withColumns(fixes)
 
 
-def _window_strategy(df, partition_by, order_by, metrics, widths, template):
-    spec = Window.partitionBy(*partition_by).orderBy(*order_by)
-    return df.withColumns({
-        _name(template, m, w): F.avg(F.col(m).cast("double")).over(spec.rowsBetween(-w, -1))
-        for m in metrics for w in widths
-    })
-
-
-def _indexed_strategy(df, partition_by, order_by, metrics, widths, template, bucket):
-    keys = list(partition_by)
-    max_w = max(widths)
-    local = Window.partitionBy(*keys, bucket).orderBy(*order_by)
-    placed = df.withColumn("_pos_in_bucket", F.row_number().over(local))
-    # Per-(entity, bucket) row counts are small: buckets are calendar dates, so an entity has
-    # a bounded number of them however many rows it has. Taking them from the window output
-    # keeps one plan below the window, so its exchange is reused instead of recomputed.
-    sizes = placed.groupBy(*keys, bucket).agg(F.max("_pos_in_bucket").alias("_bucket_rows"))
-    before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    starts = (sizes.withColumn("_bucket_start",
-                               F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)))
-                   .drop("_bucket_rows"))
-    join_keys = [*keys, bucket]
-    cond = [placed[k].eqNullSafe(starts[k]) for k in join_keys]
-    indexed = (placed.join(starts, cond, "inner")
-                     .select(placed["*"], starts["_bucket_start"])
-                     .withColumn("_pos", F.col("_bucket_start") + F.col("_pos_in_bucket"))
-                     .drop("_bucket_start", "_pos_in_bucket"))
-    sent = (indexed
-            .select(*keys, "_pos", *[F.col(m).cast("double").alias(m) for m in metrics],
-                    F.explode(F.sequence(F.lit(1), F.lit(max_w))).alias("_lag"))
-            .withColumn("_target", F.col("_pos") + F.col("_lag")))
-    sums = (sent.groupBy(*[F.col(k).alias(f"_k_{i}") for i, k in enumerate(keys)], "_target")
-                .agg(*[F.avg(F.when(F.col("_lag") <= w, F.col(m))).alias(_name(template, m, w))
-                       for m in metrics for w in widths]))
-    cond = [indexed[k].eqNullSafe(sums[f"_k_{i}"]) for i, k in enumerate(keys)]
-    cond.append(indexed["_pos"] == sums["_target"])
-    names = [_name(template, m, w) for m in metrics for w in widths]
-    return (indexed.join(sums, cond, "left")
-                   .select(indexed["*"], *[sums[n] for n in names])
-                   .drop("_pos"))
+def _in_chunks(df: DataFrame, keys: list[str], order_by: list[str], split_on: list[str],
+               chunk_rows: int, history: int) -> DataFrame:
+    """Rows with `_chunk` and `_place` within their entity; `_history` marks the copies of a
+    chunk's last rows that the next one looks back on."""
+    group = [*keys, *split_on]
+    numbered = df.withColumn("_number", F.row_number().over(
+        Window.partitionBy(*group).orderBy(*order_by)))
+    # One row per entity and date, taken from the numbered rows so that their exchange is reused.
+    sizes = numbered.groupBy(*group).agg(F.max("_number").alias("_size"))
+    before = Window.partitionBy(*keys).orderBy(*split_on).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"),
+                          *[F.col(c).alias(f"_group_{i}") for i, c in enumerate(group)])
+    same = F.lit(True)
+    for i, c in enumerate(group):
+        same = same & F.col(c).eqNullSafe(F.col(f"_group_{i}"))
+    placed = numbered.join(starts, same).select(
+        *df.columns, (F.col("_start") + F.col("_number") - 1).alias("_place"))
+    own = F.floor(F.col("_place") / chunk_rows)
+    last = F.col("_place") % chunk_rows >= chunk_rows - history
+    entry = F.struct(own.alias("_chunk"), F.lit(False).alias("_history"))
+    copy = F.struct((own + 1).alias("_chunk"), F.lit(True).alias("_history"))
+    return placed.select("*", F.inline(F.when(last, F.array(entry, copy)).otherwise(F.array(entry))))

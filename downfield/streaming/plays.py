@@ -96,8 +96,15 @@ def start_play_ingest(spark: SparkSession, landing: str, store: str, checkpoint:
 
 
 def stored_plays_of_stream(spark: SparkSession, store: str) -> DataFrame:
-    """The streamed store with the declared columns only."""
-    return read_store(spark, store, PBP).drop(BATCH_COLUMN)
+    """The streamed store with the declared columns only; no rows before the first play."""
+    stored = read_store(spark, store, PBP)
+    return spark.createDataFrame([], PBP) if stored is None else stored.drop(BATCH_COLUMN)
+
+
+def stored_by_season(plays: DataFrame) -> DataFrame:
+    """Stored plays and the latest fetch among them, per season."""
+    return plays.groupBy("season").agg(
+        F.count(F.lit(1)).alias("stored_rows"), F.max("fetched_at").alias("last_fetch"))
 
 
 def offense_totals(spark: SparkSession, totals: str) -> DataFrame:

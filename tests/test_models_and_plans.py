@@ -12,6 +12,7 @@ from downfield.jobs import models as J
 from downfield.jobs import players, teams
 from downfield.operators import boosting
 from downfield.operators import models as ML
+from downfield.operators.bets import upcoming_spread_bets
 from downfield.operators.windows import trailing_means
 from tests.conftest import data_root
 
@@ -35,7 +36,7 @@ def test_saved_model_reloads_and_scores_identically(spark):
 def test_final_model_fails_without_labels(spark, tmp_path):
     # Made-up landed tables for this test: every game unplayed, so nothing has a label.
     d = _tiny()
-    for name in ("schedules", "pbp", "advanced_games"):
+    for name in ("schedules", "weekly_stats", "pbp", "advanced_games"):
         df = spark.read.parquet(f"{d}/{name}.parquet")
         if name == "schedules":
             df = df.withColumn("home_score", F.lit(None).cast("int")) \
@@ -74,11 +75,39 @@ def test_members_are_voted_by_weight():
 
 
 def test_walk_forward_ensemble_beats_the_base_rate(spark, sf_dir):
-    rows, _, _ = J._frame(spark, sf_dir)
-    found = J.walk_forward_predict(spark, sf_dir)
-    assert found.where("prob < 0 OR prob > 1 OR prob IS NULL").count() == 0
-    loss = ML.log_loss_vs_base_rate(found, rows, J._folds(rows)).where("target = 'home_win'").first()
-    assert loss["model_log_loss"] < loss["base_rate_log_loss"]
+    card = J.prediction_scorecard(spark, sf_dir).collect()
+    assert all(0 <= r["mean_prob"] <= 1 for r in card)
+    total = {r["target"]: r for r in card if r["test_season"] == 0}
+    assert total["home_win"]["model_log_loss"] < total["home_win"]["base_log_loss"]
+    for target, row in total.items():
+        assert row["test_rows"] == sum(r["test_rows"] for r in card if r["target"] == target) / 2
+
+
+def test_scorecard_of_a_worked_fold(spark):
+    found = spark.createDataFrame([("t", 2020, "a", 1.0), ("t", 2020, "b", 0.5)],
+                                  "target string, test_season int, game_id string, prob double")
+    labels = spark.createDataFrame([("t", "a", 1), ("t", "b", 0)], "target string, game_id string, label int")
+    folds = spark.createDataFrame([("t", 2020, 10, 6)],
+                                  "target string, test_season int, train_rows long, train_positives long")
+    for row in ML.scorecard(found, labels, folds).collect():
+        assert (row["test_rows"], row["test_positives"], row["mean_prob"]) == (2, 1, 0.75)
+        assert (row["base_log_loss"], row["base_brier"]) == pytest.approx((0.7136, 0.26), abs=1e-4)
+        assert (row["model_log_loss"], row["model_brier"]) == pytest.approx((np.log(2) / 2, 0.125))
+
+
+def test_upcoming_games_are_priced_on_the_favoured_side(spark):
+    # Made-up games: a bet, one without odds, one without a line, and one already played.
+    games = spark.createDataFrame(
+        [("a", None, 3.0, -110.0, 100.0), ("b", None, 3.0, None, 100.0), ("c", None, None, -110.0, 100.0),
+         ("d", 7, 3.0, -110.0, 100.0)],
+        "game_id string, home_score int, spread_line double, home_spread_odds double, away_spread_odds double")
+    games = games.selectExpr("*", "home_score AS away_score", "2024 AS season", "1 AS week",
+                             "'2024-09-08' AS gameday", "'H' AS home_team", "'A' AS away_team")
+    scored = spark.createDataFrame([("a", 0.3), ("b", 0.9), ("c", 0.9), ("d", 0.9)], "game_id string, prob double")
+    got = {r["game_id"]: r for r in upcoming_spread_bets(scored, games).collect()}
+    assert {g: (r["bet_side"], r["is_bet"]) for g, r in got.items()} == {
+        "a": ("away_spread_cover", True), "b": ("home_spread_cover", False), "c": ("home_spread_cover", False)}
+    assert got["a"]["edge"] == pytest.approx(0.2) and got["b"]["edge"] is None
 
 
 def test_fold_standardize_uses_training_rows_only(spark, sf_dir):

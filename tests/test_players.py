@@ -14,6 +14,7 @@ PW = ["player_id", "season", "week"]
 COV = ["player_id", "season", "week", "coverage", "scheme"]
 CASES = [
     ("fantasy_points", J.fantasy_points, J.FANTASY_POINTS_SQL, PW),
+    ("team_fantasy_form", J.team_fantasy_form, J.TEAM_FANTASY_FORM_SQL, ["season", "week", "team"]),
     ("player_game_lookup", J.player_game_lookup, J.PLAYER_GAME_LOOKUP_SQL, PW + ["game_id"]),
     ("player_form", J.player_form, J.PLAYER_FORM_SQL, PW),
     ("opponent_points_allowed", J.opponent_points_allowed, J.OPPONENT_POINTS_ALLOWED_SQL, PW),

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from downfield.jobs import teams as J
 from downfield.operators import teams as T
@@ -44,24 +47,23 @@ def test_trailing_mean_examples(spark):
     rows += [Row(team="B", day=i, game=f"g{i}", v=v)
              for i, v in enumerate([2.0, None, 4.0, 8.0, 1.0])]
     df = spark.createDataFrame(rows, "team string, day int, game string, v double")
-    for bucket in (None, "day"):
-        out = trailing_means(df, ["team"], ["day", "game"], ["v"], widths=(3,),
-                             hot_bucket=bucket)
+    for dates in ((), ("day",)):
+        out = trailing_means(df, ["team"], ["day", "game"], ["v"], widths=(3,), split_on=dates)
         got = {(r.team, r.day): r.rolling_v_3_games for r in out.collect()}
         assert [got[("A", i)] for i in range(5)] == [0, 10, 15, 20, 30]
         assert [got[("B", i)] for i in range(5)] == [0, 2, 2, 3, 6]
 
 
-def test_indexed_and_window_strategies_agree(spark, sf_dir):
-    from downfield.sources import stored_games
-    rows = T.team_perspective(stored_games(spark, sf_dir))
-    a = T.team_scoring_form(rows, skew_safe=True)
-    b = T.team_scoring_form(rows, skew_safe=False)
-    cols = [c for c in a.columns if c.startswith("rolling_")]
-    diff = (a.alias("a").join(b.alias("b"), ["game_id", "team"])
-            .where(" OR ".join(f"abs(a.{c} - b.{c}) > 1e-9" for c in cols)))
-    assert a.count() == b.count() == rows.count()
-    assert diff.count() == 0
+def test_chunks_of_a_hot_team_give_the_same_means(spark):
+    rng = random.Random(4)
+    rows = [(None if i % 9 == 0 else "HOT", None if i % 50 == 0 else i // 7, f"g{i:04}",
+             None if i % 11 == 0 else rng.random()) for i in range(700)]
+    df = spark.createDataFrame(rows, "team string, day int, game string, v double")
+    order = (["team"], ["day", "game"], ["v"])
+    whole = {r["game"]: r for r in trailing_means(df, *order).collect()}
+    cut = {r["game"]: r for r in trailing_means(df, *order, split_on=("day",), chunk_rows=20).collect()}
+    assert whole.keys() == cut.keys() and len(cut) == len(rows)
+    assert all(cut[g].asDict() == pytest.approx(r.asDict()) for g, r in whole.items())
 
 
 def test_team_rows_of_a_tie(spark):
@@ -95,21 +97,13 @@ def test_success_and_drive_start_examples(spark):
     assert start.avg_starting_field_position == 55.0
 
 
-def test_team_game_features_same_under_both_strategies(spark, sf_dir):
-    from downfield.sources import stored_games, stored_plays
-    games, plays = stored_games(spark, sf_dir), stored_plays(spark, sf_dir)
-    a = T.team_game_features(games, plays, skew_safe=True)
-    b = T.team_game_features(games, plays, skew_safe=False)
-    cols = [c for c in a.columns if c.startswith("rolling_")]
-    assert len(cols) == 45
-    diff = (a.alias("a").join(b.alias("b"), ["game_id", "team"])
-            .where(" OR ".join(f"abs(a.{c} - b.{c}) > 1e-9" for c in cols)))
-    assert a.count() == b.count() and diff.count() == 0
-
-
-def test_skew_check_picks_strategy_by_size(spark, sf_dir):
-    from downfield.sources import stored_games
-    rows = T.team_perspective(stored_games(spark, sf_dir))
-    assert T.hot_bucket(rows, None) is None
-    assert T.hot_bucket(rows, None, max_rows=1) == "gameday"
-    assert T.hot_bucket(rows, True) == "gameday" and T.hot_bucket(rows, False) is None
+def test_matchup_takes_both_sides_from_one_team_window(spark, sf_dir):
+    from downfield.jobs.markets import matchup_table
+    features = matchup_table(spark, sf_dir)
+    plan = features._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Window [avg(" in line and "_chunk" in line for line in plan.splitlines()) == 1
+    game = features.where("home_score IS NOT NULL").orderBy("season", "week", "game_id").first()
+    side = {r["is_home"]: r for r in J.team_game_features(spark, sf_dir).where(
+        F.col("game_id") == game["game_id"]).collect()}
+    for name in ("rolling_team_score_3_games", "rolling_offensive_success_rate_8_games", "team_rest"):
+        assert game[f"home_{name}"] == side[1][name] and game[f"away_{name}"] == side[0][name]
