@@ -27,7 +27,13 @@ from downfield.llm.frames import map_texts, written
 SEQUENCE_TOKENS = 2048
 SEPARATOR = bytes(4)
 REMEMBERED = 400_000
-_STOP = re.compile(rb"(?<=[a-z])([.,])(?=\s)")
+# Closing marks after a letter: a-z, or one of U+00C0 to U+00FF but the signs for times and divided by.
+# > and ] stay, since special tokens can end in them.
+_MARKS = rb"!-/:-=?@\[\\^-`{-~"
+_STOP = re.compile(rb"([%b](?:(?<=[a-z].)|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf].))[%b]*)(?=\s)"
+                   % (_MARKS, _MARKS))
+# Put after each new word, so that the ids of many words tokenised at once can be told apart.
+FENCE = "\x7f"
 # Pieces that are numbered together, within one length.
 PIECES_PER_BLOCK = 20_000
 
@@ -45,50 +51,49 @@ class Tokens:
         self.vocabulary = vocabulary
         self.known: dict[bytes, bytes] = {}
         self.tokenizer: Any = None
-        self.closes: Any = None
+        self.fence = np.zeros(0, dtype="<u4")
 
     def __getstate__(self) -> dict[str, Any]:
-        return {"vocabulary": self.vocabulary, "known": {}, "tokenizer": None, "closes": None}
+        return self.__dict__ | {"known": {}, "tokenizer": None}
 
     def _load(self) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(self.vocabulary)
-        names = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.closes = np.zeros(max(names.values()) + 1, dtype=bool)
-        self.closes[[i for name, i in names.items() if name.endswith("</w>")]] = True
+        self.fence = self._ids([FENCE])
+
+    def _ids(self, words: list[str]) -> np.ndarray:
+        found = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        return np.array(found[0].ids, dtype="<u4")
 
     def _learn(self, parts: list[bytes]) -> None:
-        """Tokenise new parts; plain words go in together and are told apart by their ends."""
-        words, others = [], []
-        for part in parts:
-            (words if part.decode().isalpha() else others).append(part)
-        for at in range(0, len(words), 1000):
-            group = words[at:at + 1000]
-            ids = np.array(self.tokenizer.encode_batch_fast(
-                [b" ".join(group).decode()], add_special_tokens=False)[0].ids, dtype="<u4")
-            ends = 4 * (np.flatnonzero(self.closes[ids]) + 1)
+        """Tokenise new parts many at a time, each closed by a fence that tells them apart.
+
+        Where the fence is not one token, or occurs in the parts themselves, they go in singly.
+        """
+        for at in range(0, len(parts), 1000):
+            group = parts[at:at + 1000]
+            ids = self._ids([f"{part.decode()} {FENCE}" for part in group])
+            ends = np.flatnonzero(ids == self.fence[0]) if len(self.fence) == 1 else []
             if len(ends) != len(group):
-                others += group
+                self.known.update((part, self._ids([part.decode()]).tobytes()) for part in group)
                 continue
             raw, start = ids.tobytes(), 0
-            for part, end in zip(group, ends.tolist(), strict=True):
+            for part, end in zip(group, (4 * ends).tolist(), strict=True):
                 self.known[part] = raw[start:end]
-                start = end
-        found = self.tokenizer.encode_batch_fast([p.decode() for p in others], add_special_tokens=False)
-        for part, encoded in zip(others, found, strict=True):
-            self.known[part] = np.array(encoded.ids, dtype="<u4").tobytes()
+                start = end + 4
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if self.tokenizer is None:
             self._load()
         parts = [_STOP.sub(rb" \1", t.encode("utf-8", "replace").lower()).split() for t in texts]
         needed = set().union(*parts)
-        fresh = needed - self.known.keys()
-        if len(self.known) + len(fresh) > REMEMBERED:
-            self.known, fresh = {}, needed
+        if len(self.known) + len(needed) > REMEMBERED:
+            # The words met first are mostly the frequent ones, so those stay.
+            self.known = dict(itertools.islice(self.known.items(), REMEMBERED // 2))
+        fresh = [part for part in needed if part not in self.known]
         if fresh:
-            self._learn(list(fresh))
+            self._learn(fresh)
         return [b"".join(map(self.known.__getitem__, part)) for part in parts]
 
 
