@@ -7,6 +7,7 @@ forward pass, and a text's is the product over its words.
 
 from __future__ import annotations
 
+import itertools
 import re
 from typing import Any
 
@@ -86,10 +87,12 @@ class PieceModel:
         Words that are new to this worker are scored together for all texts.
         """
         listed = [_WORD.findall(t.lower()) for t in texts]
-        fresh = [w for w in {w for words in listed for w in words} if w not in self.known]
-        if len(self.known) + len(fresh) > REMEMBERED:
-            self.known, fresh = {}, [*{w for words in listed for w in words}]
-            self.scores = self.scores[:0]
+        needed = {w for words in listed for w in words}
+        if len(self.known) + len(needed) > REMEMBERED:
+            # The words met first are mostly the frequent ones, so those stay.
+            self.known = dict(itertools.islice(self.known.items(), REMEMBERED // 2))
+            self.scores = self.scores[:len(self.known)]
+        fresh = [w for w in needed if w not in self.known]
         if fresh:
             self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh)), strict=True))
             self.scores = np.concatenate((self.scores, self.word_scores(fresh)))
