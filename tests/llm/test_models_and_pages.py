@@ -116,6 +116,19 @@ def test_packing_places_every_token_once(spark):
     assert len(filled) <= len(rooms)
 
 
+def test_remembered_parts_give_the_tokenizers_own_ids(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 40)
+    tokenizer, tokens = Tokenizer.from_str(packing_vocabulary()), packing.Tokens(packing_vocabulary())
+    rng = random.Random(4)
+    # Made-up fragments around the places where a text is cut.
+    parts = ["a", "Z\u00e9", "\u00d7", "'s", "'", packing.FENCE, "\u2026", ".", "***", "<|endoftext|>", "]", ">",
+             "\u0338", "\u0301", " ", "\n", "\u00a0", "9", "don't"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(2000)]
+    for at in range(0, len(texts), 5):
+        for text, ids in zip(texts[at:at + 5], tokens.encode(texts[at:at + 5]), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_fullest_combination_matches_search_of_all():
     rng = random.Random(1)
     for _ in range(50):
