@@ -76,14 +76,16 @@ def rarest_terms(index: DataFrame, windows: DataFrame, anchors: int = ANCHORS) -
 def phrase_starts(index: DataFrame, windows: DataFrame, anchors: int = ANCHORS) -> DataFrame:
     """Where all anchor words of a phrase stand at their places: `doc_id, phrase, start`.
 
-    `windows` has `phrase` (a long) and `terms`. The starts include every true occurrence.
+    `windows` has `phrase` (a long) and `terms`. The starts include every true occurrence. Rows
+    that repeat a document id add their postings to the same starts, so a start can have more
+    postings than anchor words.
     """
     rare = rarest_terms(index, windows, anchors)
     met = (index.join(F.broadcast(rare), "term")
            .select("doc_id", "phrase", (F.col("pos") - F.col("place")).alias("start"), "n_anchors")
            .where(F.col("start") >= 0))
     return (met.groupBy("doc_id", "phrase", "start", "n_anchors").count()
-            .where(F.col("count") == F.col("n_anchors")).select("doc_id", "phrase", "start"))
+            .where(F.col("count") >= F.col("n_anchors")).select("doc_id", "phrase", "start"))
 
 
 def proximity_matches(index: DataFrame, items: DataFrame, slack: int, key: str = "item_id",

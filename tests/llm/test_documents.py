@@ -107,6 +107,18 @@ def test_contamination_matches_window_search(spark, docs, rows):
     assert sum(w[3] for w in want.values()) > 5
 
 
+def test_contamination_of_documents_delivered_several_times(spark):
+    passage = "one two three four five six seven eight nine ten"
+    rows = [(1, f"so {passage} end"), (1, f"so {passage} end"), (2, f"{passage} end"),
+            (2, "one other two"), (2, "ten one"), (3, "one"), (3, "one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(7, passage)], "item_id long, text string")
+    got = phrase_index.contamination(docs, items, run_dir(spark, "t")).collect()
+    assert sorted((r["doc_id"], r["n_words"], r["n_hit"], r["contaminated"]) for r in got) == [
+        (1, 12, 10, True), (1, 12, 10, True), (2, 2, 0, False), (2, 3, 0, False), (2, 11, 10, True),
+        (3, 1, 0, False), (3, 1, 0, False)]
+
+
 def test_proximity_matches_allow_a_shifted_word(spark):
     docs = spark.createDataFrame([(1, "red x x fox"), (2, "red x fox"), (3, "fox red"), (4, "red")],
                                  "doc_id long, text string")
