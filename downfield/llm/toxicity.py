@@ -5,6 +5,9 @@ look-alike characters (`m0r0n`), spaces or dots between the letters (`m o r o n`
 letters (`morooon`). Every such stretch becomes a lattice of what each character may stand for,
 and a Viterbi search picks the reading that is likeliest under a character trigram model counted
 over all documents. The restored words are then scored by a sparse linear model.
+
+Some spellings have two good readings, and both are scored: a look-alike at the edge of a word can
+be a letter or a mark (`(lown`), and a doubled letter can be meant or not (`morron`).
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ LOOK_ALIKES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e",
 }
 JOINTS = " .-_*"
+# Marks that end a word or sentence; after the last letter they need not be letters.
+CLOSING = "!?.,;:\"')]}*_-"
 
 # Costs of the channel, in nats: a look-alike, a look-alike that parts two letters, a dropped
 # repeat, a dropped joint.
@@ -44,10 +49,10 @@ _CODES[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
 _LETTER = {c: i for i, c in enumerate(ALPHABET)}
 _SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S){2,}(?!\S)")
 _SPACE, _MARK, _STRONG, _LETTERS = 0, 1, 2, 3
-_ROLES = np.full(256, _MARK, dtype=np.int8)
+_ROLES = np.full(1 << 16, _LETTERS, dtype=np.int8)
+_ROLES[:ord("a")] = _ROLES[ord("z") + 1:128] = _MARK
 _ROLES[[0x20, *range(0x09, 0x0E)]] = _SPACE
-_ROLES[[*b"0123456789@$|+"]] = _STRONG
-_ROLES[[*range(ord("a"), ord("z") + 1), *range(128, 256)]] = _LETTERS
+_ROLES[[ord(c) for c in {*"0123456789", *LOOK_ALIKES}]] = _STRONG
 
 
 def count_trigrams(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -91,7 +96,8 @@ def readings(text: str, at: int) -> list[tuple[str, float]]:
     """What the character at one place may stand for, with its cost; empty if it is dropped."""
     char = text[at]
     if char in _LETTER and char != " ":
-        repeat = at > 0 and text[at - 1] == char
+        # Two in a row are ordinary spelling.
+        repeat = text[at - 1:at] == char and char * 3 in text[max(0, at - 2):at + 3]
         return [(char, 0.0), ("", REPEAT_COST)] if repeat else [(char, 0.0)]
     inside = char in LOOK_ALIKES and text[at - 1:at].isalpha() and text[at + 1:at + 2].isalpha()
     found = [(" ", BREAK_COST * inside)] + [(c, SWAP_COST) for c in LOOK_ALIKES.get(char, "")]
@@ -100,17 +106,21 @@ def readings(text: str, at: int) -> list[tuple[str, float]]:
     return found
 
 
-def restore(text: str, costs: np.ndarray) -> str:
+def restore(text: str, costs: np.ndarray, whole: bool = False) -> str:
     """The likeliest plain reading of a lower-case stretch of text, by Viterbi search.
 
-    The state is the last two characters of the reading. The work is linear in the length.
+    With `whole`, every look-alike before the closing marks is read as a letter. The state is the
+    last two characters of the reading. The work is linear in the length.
     """
+    inner = len(text.rstrip(CLOSING)) if whole else 0
     best: dict[tuple[int, int], float] = {(0, 0): 0.0}
     back: list[dict[tuple[int, int], tuple[tuple[int, int], str]]] = []
     for at in range(len(text)):
         ahead: dict[tuple[int, int], float] = {}
         came: dict[tuple[int, int], tuple[tuple[int, int], str]] = {}
         options = readings(text, at)
+        if at < inner and text[at] in LOOK_ALIKES:
+            options = [(char, extra) for char, extra in options if char != " "]
         for state, cost in best.items():
             for char, extra in options:
                 if not char or (char == " " and state[1] == 0):
@@ -130,28 +140,39 @@ def restore(text: str, costs: np.ndarray) -> str:
     return " ".join("".join(reversed(read)).split())
 
 
-def disguised_tokens(raw: np.ndarray) -> list[tuple[int, int]]:
-    """Byte spans of the tokens of a lower-case text that may hide a plain word.
+def disguised_tokens(units: np.ndarray) -> list[tuple[int, int]]:
+    """Spans of the tokens of a lower-case text, in UTF-16 units, that may hide a plain word.
 
-    These have a mark or digit between or beside letters where plain words have none, or a
-    letter three times in a row.
+    These have a look-alike or digit beside a letter, another mark between letters, or a letter
+    three times in a row.
     """
-    roles = np.concatenate((_ROLES[raw], np.zeros(3, dtype=np.int8)))
-    one, two, three, four = (roles[i:len(raw) + i] for i in range(4))
-    after, later = np.append(raw[1:], 0), np.append(raw[2:], (0, 0))[:len(raw)]
+    roles = np.concatenate((_ROLES[units], np.zeros(3, dtype=np.int8)))
+    one, two, three, four = (roles[i:len(units) + i] for i in range(4))
+    after, later = np.append(units[1:], 0), np.append(units[2:], (0, 0))[:len(units)]
     letter, mark = one == _LETTERS, (two == _MARK) | (two == _STRONG)
     odd = letter & mark & ((three == _LETTERS) | ((three > _SPACE) & (four == _LETTERS)))
     odd |= (one == _STRONG) & (two == _LETTERS)
-    odd |= letter & (two == _STRONG) & (after != later)
-    odd |= letter & (raw == after) & (after == later) & (raw < 128)
+    odd |= letter & (two == _STRONG)
+    odd |= letter & (units == after) & (after == later)
     spots = np.flatnonzero(odd)
     if not len(spots):
         return []
-    gaps = np.concatenate(([-1], np.flatnonzero(one == _SPACE), [len(raw)]))
+    gaps = np.concatenate(([-1], np.flatnonzero(one == _SPACE), [len(units)]))
     at = np.unique(np.searchsorted(gaps, spots))
     return list(zip((gaps[at - 1] + 1).tolist(), gaps[at].tolist(), strict=True))
 
 
+def _units(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-16-le", "replace"), dtype="<u2")
+
+
+def single_letters(text: str) -> str:
+    """The text with every run of one letter cut to a single letter."""
+    units = _units(text)
+    again = (units[1:] == units[:-1]) & (_ROLES[units[1:]] == _LETTERS)
+    return units[np.concatenate(([True], ~again))[:len(units)]].tobytes().decode("utf-16-le")
+
+
 class Reader:
     """Reads texts under one character model; remembers the stretches it has restored."""
 
@@ -166,6 +187,9 @@ class Reader:
         read = self.known.get(stretch)
         if read is None:
             read = restore(stretch, self.costs)
+            if any(c in LOOK_ALIKES for c in stretch):
+                other = restore(stretch, self.costs, whole=True)
+                read = read if other == read else f"{read} {other}"
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
             if len(stretch) < 64:
@@ -173,18 +197,26 @@ class Reader:
         return read
 
     def plain(self, text: str) -> str:
-        """The whole text in lower case with its disguised stretches restored."""
+        """The whole text in lower case with its disguised stretches restored.
+
+        Where look-alikes can be marks or letters, both readings stand one after the other.
+        """
         text = _SPACED.sub(lambda m: self._restored(m[0]), text.lower())
-        sent = text.encode("utf-8", "replace")
+        units = _units(text)
         out, done = [], 0
-        for start, end in disguised_tokens(np.frombuffer(sent, dtype=np.uint8)):
-            out += [sent[done:start], self._restored(sent[start:end].decode()).encode()]
+        for start, end in disguised_tokens(units):
+            token = units[start:end].tobytes().decode("utf-16-le")
+            out += [units[done:start].tobytes().decode("utf-16-le"), self._restored(token)]
             done = end
-        return b"".join([*out, sent[done:]]).decode()
+        return "".join([*out, units[done:].tobytes().decode("utf-16-le")])
 
     def features(self, text: str) -> np.ndarray:
-        """Distinct buckets of the restored words of a text and of their first letters."""
-        hashes = token_hashes(self.plain(text), heads=(4, 5))
+        """Distinct buckets of the restored words of a text and of their first letters.
+
+        Words with doubled letters are also taken with single ones.
+        """
+        plain = self.plain(text)
+        hashes = np.concatenate([token_hashes(t, heads=(4, 5)) for t in (plain, single_letters(plain))])
         return distinct((hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int32) | 1)
 
 

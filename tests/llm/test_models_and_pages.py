@@ -66,6 +66,17 @@ def test_toxicity_reads_disguised_words(labelled):
     assert reader.plain("Salt and FISH.") == "salt and fish."
 
 
+def test_toxicity_reads_look_alikes_at_word_edges_and_doubled_letters(labelled):
+    reader = toxicity.Reader(toxicity.character_model(toxicity.count_trigrams(labelled[0])))
+    # Made-up disguises of rude words.
+    sent = {"a$$": "ass", "ass!": "ass", "worthle55,": "worthless", "(lown": "clown", "los\u20acr": "loser",
+            "!diot!!": "idiot", "idiiot": "idiot", "morron": "moron", "stuupid": "stupid"}
+    for disguised, meant in sent.items():
+        found = reader.features(f"you {disguised} there")
+        assert np.isin(reader.features(meant), found).all(), disguised
+    assert reader.plain("All good, the butter fell.") == "all good, the butter fell."
+
+
 def test_language_on_held_out_rows(spark):
     said = {"en": "the house stands near the river and the old mill", "fr": "la maison est près de la rivière"
             " et du vieux moulin", "de": "das haus steht nahe dem fluss und der alten mühle"}
