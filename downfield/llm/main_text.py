@@ -30,6 +30,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
         "track", "wbr"}
 FRAME = {"nav", "footer", "aside", "header", "menu", "form", "button", "dialog", "fieldset", "label"}
 BODY = {"article", "main"}
+# Elements that can stand in the head; any other ends it, since its end tag may be left out.
+HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 # Words in a class, id or role that name a part around the article, or the article.
 FRAME_HINT = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|replies|cookies?|consent"
@@ -37,6 +39,8 @@ FRAME_HINT = re.compile(
     r"|pagination|popup|promo|related|search|share|sharing|sidebar|side|social|sponsored|sponsor"
     r"|subscribe|toolbar|widget|alert|complementary|contentinfo)(?:$|[\s_-])")
 BODY_HINT = re.compile(r"(?:^|[\s_-])(?:article|articlebody|content|entry|main|post|story)(?:$|[\s_-])")
+# Names that tell how a page is laid out or filed, such as `no-sidebar`, and not what a part is.
+_LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:no|with|without|has|have|hide|show|category|tag)[_-]\S*")
 _HINTS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _NAME = re.compile(r"/?[a-zA-Z][^\s/>]*")
 
@@ -67,11 +71,17 @@ def text_blocks(page: str) -> tuple[list[str], list[list[float]]]:
 
     Character references are decoded and white space within a block becomes one space. An
     unclosed comment or script runs to the end of the page, as browsers have it.
+
+    Names in a class, id or role do not make a frame of an element that holds the `main` or the
+    longest `article`. Other articles can be comments or teasers, so a frame around them stays.
     """
     blocks: list[str] = []
     facts: list[list[float]] = []
     text: list[tuple[str, bool]] = []
-    opened: list[tuple[str, int, int, int]] = [("", 0, 0, 0)]
+    opened: list[tuple[str, int, int]] = [("", 0, 0)]
+    # Of each element: its parent, its nearest article or main, its name and what its hints say.
+    elements: list[tuple[int, int, str, bool, bool]] = [(0, 0, "", False, False)]
+    places: list[int] = []
     linked = False
 
     def close() -> None:
@@ -80,13 +90,16 @@ def text_blocks(page: str) -> tuple[list[str], list[list[float]]]:
             in_link = len(entities.unescape(" ".join(t for t, a in text if a)).split())
             words = len(body.split())
             blocks.append(body)
-            facts.append([words, min(1.0, in_link / words), float(opened[-1][2] > 0), float(opened[-1][3] > 0)])
+            facts.append([words, min(1.0, in_link / words)])
+            places.append(opened[-1][2])
         text.clear()
 
     at = 0
     while at < len(page):
         tag = page.find("<", at)
         tag = len(page) if tag < 0 else tag
+        if opened[-1][0] == "head" and page[at:tag].strip():
+            opened.pop()
         if tag > at and not opened[-1][1]:
             text.append((page[at:tag], linked))
         if tag == len(page):
@@ -117,23 +130,50 @@ def text_blocks(page: str) -> tuple[list[str], list[list[float]]]:
             if depth:
                 del opened[depth:]
             continue
+        head = next((i for i, element in enumerate(opened[:3]) if element[0] == "head"), 0)
+        if head and (name == "body" or head == len(opened) - 1 and name not in HEAD):
+            del opened[head:]
         if name in VOID or attributes.endswith("/") or name in INLINE and name != "span":
             continue
         if name in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and opened[-1][0] == name:
             opened.pop()
         hints = " ".join(filter(None, (x for m in _HINTS.findall(attributes) for x in m))).lower()
-        framed, bodied = bool(FRAME_HINT.search(hints)), bool(BODY_HINT.search(hints))
-        in_body = opened[-1][3] + (name in BODY or bodied and not framed)
-        # The header of an article is the article's own headline.
-        in_frame = opened[-1][2] + (framed or name in FRAME and not (name == "header" and in_body))
-        opened.append((name, opened[-1][1] + (name in UNSEEN or "hidden" in attributes.split()), in_frame, in_body))
+        hints = "" if name in ("html", "body") else _LAYOUT.sub("", hints)
+        parent = opened[-1][2]
+        opened.append((name, opened[-1][1] + (name in UNSEEN or "hidden" in attributes.split()), len(elements)))
+        elements.append((parent, len(elements) if name in BODY else elements[parent][1], name,
+                         bool(FRAME_HINT.search(hints)), bool(BODY_HINT.search(hints))))
         if name in RAW:
             stop = re.compile(rf"</{name}[\s/>]", re.I).search(page, at)
             at = stop.start() if stop else len(page)
     close()
+    for fact, (in_frame, in_body) in zip(facts, _surroundings(elements, places, facts), strict=True):
+        fact += [float(in_frame), float(in_body)]
     return blocks, facts
 
 
+def _surroundings(elements: list[tuple[int, int, str, bool, bool]], places: list[int],
+                  facts: list[list[float]]) -> list[tuple[bool, bool]]:
+    """For each block, whether it lies in a frame and whether it lies in the article."""
+    words = {i: 0.0 for i, element in enumerate(elements) if element[2] in BODY}
+    for place, fact in zip(places, facts, strict=True):
+        if elements[place][1]:
+            words[elements[place][1]] += fact[0]
+    around = {0}
+    for at in [*(i for i in words if elements[i][2] == "main"), max(words, key=lambda i: words[i], default=0)]:
+        while at not in around:
+            around.add(at)
+            at = elements[at][0]
+    found = [(False, False)]
+    for i, (parent, _, name, framed, bodied) in enumerate(elements[1:], 1):
+        framed = framed and i not in around
+        in_body = found[parent][1] or name in BODY or bodied and not framed
+        # The header of an article is the article's own headline.
+        in_frame = found[parent][0] or framed or name in FRAME and not (name == "header" and in_body)
+        found.append((in_frame, in_body))
+    return [found[place] for place in places]
+
+
 def block_features(facts: list[list[float]]) -> np.ndarray:
     """One row of `FEATURES` per block."""
     own = np.array(facts, dtype=np.float64).reshape(-1, 4)

@@ -161,6 +161,19 @@ def test_main_text_of_pages(spark):
         (1, "u", "Herons & owls\nTwo nests. Here\nBye", 33), (2, None, "", 0), (3, "v", "", 0), (None, "w", "", 0)}
 
 
+def test_main_text_inside_named_wrappers_and_after_an_open_head():
+    tree = main_text.fit_blocks()
+    told = "The ferry to the island runs again from Monday, after a winter of repairs to the pier and engine."
+    story = f"<article><h1>Ferry</h1><p>{told}</p></article>"
+    comments = "<div id=comments><article class=comment-body><p>I took it and it was fine.</p></article></div>"
+    for page in (f"<body class='no-sidebar'>{story}", f"<html class=has-menu><body class='sidebar'>{story}",
+                 f"<div class='content with-sidebar'>{story}</div>", f"<div class='widget'>{story}</div>{comments}",
+                 f"<head><title>T</title><meta charset=utf-8><body>{story}", f"<head><title>T</title>{story}",
+                 f"<main class='search'>{story}{comments}</main><div class=site-footer>All rights reserved</div>"):
+        assert main_text.main_text(page, tree) == f"Ferry\n{told}", page
+    assert main_text.main_text(f"<div class='page-with-sidebar'><p>{told}</p></div>", tree) == told
+
+
 def test_url_rules_and_model(spark):
     urls = ["http://a.EXAMPLE.net/en/1?q#f", "http://a.example.net/fr/", "http://example.net", None, "no scheme/x",
             "https://www.example.com/de/1", "http://xnet/", "https://free-casino-bets.example.com/en/4",
