@@ -19,7 +19,6 @@ from downfield.llm.frames import map_texts
 
 LABELLED_ROWS = 500
 UNKNOWN = "und"
-LONGEST_PIECE = 8
 # Letters of a word that are scaled together; probabilities stay far from underflow within it.
 RESCALE = 16
 REMEMBERED = 300_000
@@ -32,7 +31,7 @@ def read_vocabulary(path: str) -> list[str]:
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).lstrip("▁").lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if p.isalpha() and len(p) <= LONGEST_PIECE)
+    return sorted(p for p in pieces if p.isalpha())
 
 
 class PieceModel:
@@ -40,6 +39,7 @@ class PieceModel:
 
     def __init__(self, pieces: list[str], languages: list[str], chances: np.ndarray) -> None:
         self.pieces = {p: i for i, p in enumerate(pieces)}
+        self.longest_piece = max(map(len, pieces), default=1)
         self.languages = languages
         # One row per piece; then letters outside the vocabulary, then what is no piece at all.
         self.chances = chances
@@ -60,18 +60,19 @@ class PieceModel:
 
     def _forward(self, words: list[str]) -> np.ndarray:
         longest = max(map(len, words))
-        # Sums for the last LONGEST_PIECE ends of prefixes, newest first, under a common scale.
-        recent = np.zeros((LONGEST_PIECE, len(words), len(self.languages)))
+        # Sums for as many ends of prefixes as a piece has letters, newest first, under a common scale.
+        recent = np.zeros((self.longest_piece, len(words), len(self.languages)))
         recent[0] = 1.0
         scale = np.zeros((len(words), len(self.languages)))
         result = np.zeros_like(scale)
         lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         none, missing, find = len(self.pieces) + 1, len(self.pieces), self.pieces.get
         for end in range(1, longest + 1):
-            reach = min(end, LONGEST_PIECE)
+            reach = min(end, self.longest_piece)
             ids = np.array([[find(w[end - n:end], none) for w in words] for n in range(1, reach + 1)])
             ids[0][ids[0] == none] = missing
-            total = np.einsum("nwl,nwl->wl", self.chances[ids], recent[:reach])
+            met = np.flatnonzero((ids != none).any(axis=1))
+            total = np.einsum("nwl,nwl->wl", self.chances[ids[met]], recent[met])
             recent = np.concatenate((total[None], recent[:-1]))
             ended = lengths == end
             if ended.any():
@@ -103,13 +104,14 @@ class PieceModel:
 def count_pieces(docs: DataFrame, pieces: list[str], lang: str = "lang", text: str = "text") -> DataFrame:
     """`lang, piece, n`: how often each vocabulary piece occurs at any place of any word."""
     places = {p: i for i, p in enumerate(pieces)}
+    longest = max(map(len, pieces), default=1)
 
     def counted(keys: list[Any], texts: list[str]) -> list[Any]:
         found: dict[tuple[str, int], int] = {}
         for language, body in zip(keys, texts, strict=True):
             for word in _WORD.findall(body.lower()):
                 for start in range(len(word)):
-                    for end in range(start + 1, min(start + LONGEST_PIECE, len(word)) + 1):
+                    for end in range(start + 1, min(start + longest, len(word)) + 1):
                         piece = places.get(word[start:end])
                         if piece is not None:
                             found[language, piece] = found.get((language, piece), 0) + 1

@@ -97,6 +97,10 @@ def test_forward_pass_sums_all_segmentations():
     # ab: a+b or ab; ba: b+a; c is no piece.
     assert np.allclose(np.exp(model.word_scores(["ab", "ba", "c"]))[:, 0], [0.3 * 0.4 + 0.2, 0.12, 0.05])
     assert np.isclose(model.word_scores(["a" * 900])[0, 0], 900 * np.log(0.3))
+    long = language.PieceModel(["a", "a" * 12], ["x"], np.array([[0.1], [0.5], [0.05], [0.0]]))
+    assert np.isclose(np.exp(long.word_scores(["a" * 13])[0, 0]), 2 * 0.1 * 0.5 + 0.1 ** 13)
+    pieces = language.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert max(map(len, pieces)) > 8
 
 
 def test_packing_places_every_token_once(spark):
