@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downfield.llm import (
+    byte_pairs,
     exact_dedup,
     language,
     main_text,
@@ -20,6 +21,7 @@ from downfield.llm import (
     packing,
     phrase_index,
     quality,
+    resampling,
     toxicity,
     url_filter,
 )
@@ -110,3 +112,19 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by site rules and else by its characters."""
     return url_filter.judge(_table(spark, data_dir, "pages"), url_filter.fit(spark), URL_RULES)
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the longer documents, drawn towards the benchmark texts, in order of their scores."""
+    return resampling.resample(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"),
+        run_dir(spark, "resampling"))
+
+
+def byte_pair_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the bytes they decode to."""
+    with open(_vocabulary_file("byte_bpe_50k.tiktoken"), "rb") as file:
+        tokens = byte_pairs.read_ranks(file.read())
+    decoded = byte_pairs.decode(byte_pairs.encode(_table(spark, data_dir, "documents"), tokens), tokens)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
