@@ -212,8 +212,7 @@ def sorted_rows(turns: DataFrame, lost: str | None) -> DataFrame:
     rows = turns.select(
         "conv_id", F.col("turn").cast("long").alias("turn"), F.coalesce("role", F.lit(" ")).alias("role"),
         F.coalesce("text", F.lit(" ")).alias("text"), F.coalesce(gone, F.lit(False)).alias("lost"))
-    rows = rows.withColumn("digest", F.when(~F.col("lost"), F.md5(
-        F.to_json(F.struct("conv_id", "role", "text")).cast("binary"))))
+    rows = rows.withColumn("digest", F.md5(F.to_json(F.struct("conv_id", "role", "text")).cast("binary")))
     first = rows.where(~F.col("lost")).groupBy("digest").agg(
         F.min(F.struct("turn")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     order = ["conv_id", F.asc_nulls_first("turn"), "role", F.substring("text", 1, 64), "digest"]
@@ -255,7 +254,7 @@ def repair(turns: DataFrame, folder: str, lost: str | None = None, stretch: int
             for conv, turn, role, text, gone, digest, repeated in _rows(batches):
                 # Equal rows of one turn are neighbours.
                 yield conv, gone, turn, role, text, repeated or (turn, digest) == before
-                before = turn, digest
+                before = before if gone else (turn, digest)
 
         def steps() -> Iterator[dict[str, Any]]:
             for place, (conv, some, whole) in enumerate(stretches(marked(), stretch), first):
