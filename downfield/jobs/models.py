@@ -13,13 +13,16 @@ from downfield.operators import bets as B
 from downfield.operators import markets as M
 from downfield.operators import models as ML
 from downfield.session import run_dir, shared_dir
-from downfield.sources import read_table, stored_games
+from downfield.sources import stored_games
+from downfield.sources.ingest import path_exists
 
 
 def _frame(spark: SparkSession, data_dir: str, targets=M.TARGETS):
-    """Labelled rows with zero-filled model features, cached for reuse across folds."""
-    extras = read_table(spark, data_dir, "advanced_games", missing_ok=True)
-    frame, names = M.model_frame(build_matchup(spark, data_dir), extras)
+    """Labelled rows with zero-filled model features, cached for reuse across folds.
+
+    The optional extras are left out: they are known only after the game.
+    """
+    frame, names = M.model_frame(build_matchup(spark, data_dir))
     feats = [f"f__{n}" for n in names]
     labelled = M.labelled_rows(frame.select("game_id", "season", "week", *M.TARGETS),
                                targets)
@@ -70,16 +73,19 @@ def walk_forward_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_path(spark: SparkSession, data_dir: str, target: str = "home_cover_spread") -> str:
     """Where the final model for `target` trained on `data_dir` is kept."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/downfield/models/{target}/{digest}"
+    return f"{shared_dir(spark)}/downfield/ensembles/{target}/{digest}"
 
 
 def _fit_and_save(spark, data_dir, rows, feats, target="home_cover_spread"):
     train = rows.where(F.col("target") == target)
-    counts = train.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("p")).first()
+    counts = train.agg(F.count(F.lit(1)).alias("n"), F.sum("label").cast("long").alias("p")).first()
     if not counts["n"]:
         raise ValueError(f"no labelled rows for {target}; cannot fit the final model")
-    ML.fit_final(train, feats, counts["n"]).withColumn("saved_at", F.current_timestamp()).write.mode(
-        "append").parquet(model_path(spark, data_dir, target))
+    model = ML.fit_final(train, feats, target, counts["n"], counts["p"])
+    # The names say which columns the model's numbers belong to, and in which order.
+    saved = spark.createDataFrame([(bytearray(model), feats)], "model binary, features array<string>")
+    saved.withColumn("saved_at", F.current_timestamp()).write.mode("append").parquet(
+        model_path(spark, data_dir, target))
     return counts
 
 
@@ -99,26 +105,24 @@ def fit_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "train_rows bigint, positives bigint, n_features bigint")
 
 
-def load_model(spark: SparkSession, path: str) -> bytes:
-    """The newest of the models saved at `path`; earlier ones stay there."""
-    return bytes(spark.read.parquet(path).orderBy(F.desc("saved_at")).first()["model"])
+def load_model(spark: SparkSession, path: str) -> tuple[bytes, list[str]]:
+    """The newest of the models saved at `path` and its features; earlier ones stay there."""
+    saved = spark.read.parquet(path).orderBy(F.desc("saved_at")).first()
+    return bytes(saved["model"]), saved["features"]
 
 
-def score_games(spark: SparkSession, data_dir: str, model: bytes) -> DataFrame:
+def score_games(spark: SparkSession, data_dir: str, model: bytes, features: list[str]) -> DataFrame:
     """Score every stored game (played or not) with a fitted home-cover model."""
-    extras = read_table(spark, data_dir, "advanced_games", missing_ok=True)
-    frame, names = M.model_frame(build_matchup(spark, data_dir), extras)
-    features = [f"f__{n}" for n in names]
-    return ML.score(frame.select("game_id", *features), features, model)
+    frame, _ = M.model_frame(build_matchup(spark, data_dir))
+    return ML.score(frame, features, model)
 
 
 def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the saved home-cover model (fitting and saving it first if none exists)."""
-    from downfield.sources.ingest import path_exists
     path = model_path(spark, data_dir)
     if not path_exists(spark, f"{path}/_SUCCESS"):
         fit_and_save_final(spark, data_dir)
-    return score_games(spark, data_dir, load_model(spark, path))
+    return score_games(spark, data_dir, *load_model(spark, path))
 
 
 def upcoming_spread_bets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from downfield.operators.logistic import chance, with_constant
+
 BINS = 32
 
 
@@ -29,10 +31,6 @@ WEIGHTED = Boosting(900, 0.01, 6, 64, 0.7, 0.7, 1, 1.0, 1.0)
 UNWEIGHTED = Boosting(750, 0.02, 30, 30, 0.8, 0.8, 25, 1e-3, 0.0)
 
 
-def chance(margin: np.ndarray) -> np.ndarray:
-    return 1.0 / (1.0 + np.exp(-np.clip(margin, -35.0, 35.0)))
-
-
 def _best_split(codes, slope, curve, rows, columns, settings):
     """Gain, feature and bin of the best cut of some rows; no gain if none is allowed."""
     at = (codes[np.ix_(rows, columns)] + np.arange(len(columns)) * BINS).ravel()
@@ -108,56 +106,25 @@ def tree_chances(nodes: np.ndarray, x: np.ndarray) -> np.ndarray:
     return chance(margin)
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 1000) -> np.ndarray:
-    """Coefficients of the balanced L2 logistic regression; the last one is the constant's.
-
-    They minimise half their sum of squares plus the log loss of each row times rows / (2 x rows
-    of its class), by Newton steps that are halved until the loss falls.
-    """
-    x = np.hstack((x, np.ones((len(x), 1))))
-    sizes = np.array([(y == 0).sum(), (y == 1).sum()])
-    weights = len(y) / (2.0 * np.maximum(sizes, 1))[y.astype(int)]
-
-    def loss(w):
-        return w @ w / 2 + weights @ np.logaddexp(0.0, (1 - 2 * y) * (x @ w))
-
-    w = np.zeros(x.shape[1])
-    for _ in range(steps):
-        p = chance(x @ w)
-        slope = w + x.T @ (weights * (p - y))
-        if np.abs(slope).max() < 1e-8:
-            break
-        move = np.linalg.solve(np.eye(len(w)) + (x.T * (weights * p * (1 - p))) @ x, slope)
-        size = 1.0
-        while size > 1e-10 and loss(w - size * move) > loss(w):
-            size /= 2
-        w = w - size * move
-    return w
-
-
 # Soft-vote weights of the members.
 VOTE = {"weighted": 0.50, "logistic": 0.05, "unweighted": 0.45}
+TREE_MEMBERS = ("weighted", "unweighted")
 
 
-def fit_members(x: np.ndarray, y: np.ndarray, members: tuple[str, ...]) -> dict[str, np.ndarray]:
-    """Fit the scaler and the named members on training rows."""
-    scale = x.std(axis=0)
-    model = {"mean": x.mean(axis=0), "scale": np.where(scale > 1e-12, scale, np.inf)}
-    x = (x - model["mean"]) / model["scale"]
+def fit_tree_members(x: np.ndarray, y: np.ndarray, members: tuple[str, ...]) -> dict[str, np.ndarray]:
+    """Fit those of the named members that are trees, on standardised training rows."""
+    model = {}
     if "weighted" in members:
         ratio = (y == 0).sum() / y.sum() if y.sum() else 1.0
         model["weighted"] = fit_trees(x, y, np.where(y == 1, ratio, 1.0), WEIGHTED)
-    if "logistic" in members:
-        model["logistic"] = fit_logistic(x, y)
     if "unweighted" in members:
         model["unweighted"] = fit_trees(x, y, np.ones(len(y)), UNWEIGHTED)
     return model
 
 
 def vote(model: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
-    """Probability of label 1: the weighted mean of the members that the model holds."""
-    x = (x - model["mean"]) / model["scale"]
-    found = {name: chance(x @ model[name][:-1] + model[name][-1]) if name == "logistic"
+    """Probability of label 1 for standardised rows: the weighted mean of the members held."""
+    found = {name: chance(with_constant(x) @ model[name]) if name == "logistic"
              else tree_chances(model[name], x) for name in VOTE if name in model}
     total = sum(VOTE[name] for name in found)
     return sum(VOTE[name] * p for name, p in found.items()) / total

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from downfield.jobs import models as J
-from downfield.jobs import players, teams
+from downfield.jobs import markets, players, teams
 from downfield.operators import boosting
 from downfield.operators import models as ML
 from downfield.operators.bets import upcoming_spread_bets
@@ -25,8 +25,9 @@ def test_saved_model_reloads_and_scores_identically(spark):
     d = _tiny()
     counts, feats = J.fit_and_save_final(spark, d)
     assert counts["n"] > 0 and len(feats) >= 20
-    model = J.load_model(spark, J.model_path(spark, d))
-    before = {r.game_id: r.prob for r in J.score_games(spark, d, model).collect()}
+    model, names = J.load_model(spark, J.model_path(spark, d))
+    assert names == feats
+    before = {r.game_id: r.prob for r in J.score_games(spark, d, model, names).collect()}
     after = {r.game_id: r.prob for r in J.score_saved_model(spark, d).collect()}
     assert before.keys() == after.keys() and before
     assert all(abs(before[k] - after[k]) <= 1e-9 for k in before)
@@ -56,21 +57,79 @@ def test_trees_learn_a_rule_that_no_line_separates():
         assert ((boosting.tree_chances(nodes, x[300:]) > 0.5) == y[300:]).mean() > 0.8
 
 
-def test_logistic_is_at_the_minimum_of_its_loss():
+def least_loss(x, y, steps=60):
+    """Coefficients of the balanced regression by plain Newton steps on one array."""
+    x = np.hstack((x, np.ones((len(x), 1))))
+    weights = np.where(y == 1, len(y) / 2 / max(y.sum(), 1), len(y) / 2 / max((1 - y).sum(), 1))
+    w = np.zeros(x.shape[1])
+    for _ in range(steps):
+        p = 1 / (1 + np.exp(-x @ w))
+        slope = w + x.T @ (weights * (p - y))
+        w = w - np.linalg.solve(np.eye(len(w)) + (x.T * (weights * p * (1 - p))) @ x, slope)
+    assert np.abs(w + x.T @ (weights * (1 / (1 + np.exp(-x @ w)) - y))).max() < 1e-6
+    return w
+
+
+def test_logistic_probabilities_are_those_of_the_least_loss(spark):
+    d = _tiny()
+    found = {(r["target"], r["game_id"]): r["prob"] for r in J.fit_logistic(spark, d).collect()}
+    table = markets.matchup_table(spark, d)
+    side = ("_team_rest", "_team_moneyline", "_team_spread_line", "_team_spread_odds")
+    own = ["game_id", "season", "week", *(c for c in table.columns if "rolling_" in c or c.endswith(side)),
+           "temperature", "wind"]
+    frame = table.select(own).toPandas().set_index("game_id")
+    for part in (markets.matchup_edges, markets.home_away_diffs, markets.polynomial_features):
+        frame = frame.join(part(spark, d).toPandas().set_index("game_id"))
+    prices = markets.market_prices(spark, d).toPandas().set_index("game_id")
+    frame = frame.join(prices[[c for c in prices if c.startswith(("home_implied", "away_implied"))]])
+    features = [c for c in frame if c not in ("season", "week")]
+    labels = markets.labelled_rows(spark, d).toPandas()
+    folds = markets.walk_forward_folds(spark, d).toPandas()
+    n = 0
+    for fold in folds.itertuples():
+        rows = labels[labels.target == fold.target].set_index("game_id")
+        train = rows[rows.season < fold.test_season]
+        test = rows[(rows.season == fold.test_season) & (rows.week <= 18)]
+        x = frame.loc[train.index, features].astype(float).fillna(0.0).to_numpy()
+        scale = np.where(x.std(axis=0) > 1e-12, x.std(axis=0), np.inf)
+        w = least_loss((x - x.mean(axis=0)) / scale, train.label.to_numpy(float))
+        z = (frame.loc[test.index, features].astype(float).fillna(0.0).to_numpy() - x.mean(axis=0)) / scale
+        for game, margin in zip(test.index, z @ w[:-1] + w[-1], strict=True):
+            assert found[fold.target, game] == pytest.approx(1 / (1 + np.exp(-margin)), rel=1e-4)
+            n += 1
+    assert n == len(found) > 20
+
+
+def test_logistic_sums_over_partitions_and_folds(spark):
     draw = np.random.default_rng(2)
-    x = draw.normal(size=(60, 90))
-    y = (draw.random(60) < 0.3).astype(float)
-    w = boosting.fit_logistic(x, y)
-    full = np.hstack((x, np.ones((60, 1))))
-    weights = np.where(y == 1, 30 / y.sum(), 30 / (60 - y.sum()))
-    assert np.abs(w + full.T @ (weights * (1 / (1 + np.exp(-full @ w)) - y))).max() < 1e-6
+    x, season = draw.normal(size=(300, 12)) * 5 + 3, draw.integers(2010, 2014, size=300)
+    y = (x[:, 0] + draw.normal(size=300) > 3).astype(float)
+    frame = spark.createDataFrame(
+        [("t", str(i), int(s), 1, float(v), *map(float, r)) for i, (s, v, r) in enumerate(zip(season, y, x, strict=True))],
+        ["target", "game_id", "season", "week", "label", *(f"c{i}" for i in range(12))]).repartition(7)
+    folds = spark.createDataFrame(
+        [("t", s, int((season < s).sum()), int(y[season < s].sum())) for s in (2011, 2013, ML.AFTER_ALL)],
+        "target string, test_season int, train_rows long, train_positives long")
+    models = ML.fit_folds(frame, [f"c{i}" for i in range(12)], folds, ("logistic",))
+    assert len(models) == 3
+    for (_, test_season), parts in models.items():
+        rows = season < test_season
+        mean, deviation = x[rows].mean(axis=0), x[rows].std(axis=0)
+        model = ML.load_parts(parts)
+        assert np.allclose(model["mean"], mean) and np.allclose(model["deviation"], deviation)
+        assert np.allclose(model["logistic"], least_loss((x[rows] - mean) / deviation, y[rows]), atol=1e-6)
+
+
+def test_scoring_refuses_games_without_the_model_features(spark):
+    with pytest.raises(ValueError, match="wind"):
+        ML.score(spark.createDataFrame([("a", 1.0)], "game_id string, rest double"), ["rest", "wind"], b"")
 
 
 def test_members_are_voted_by_weight():
     x = np.zeros((1, 1))
     margins = {"weighted": 0.6, "unweighted": 0.8}
     model = {k: np.array([[[-1, 0, 0, 0, np.log(p / (1 - p))]]]) for k, p in margins.items()}
-    model |= {"logistic": np.array([0.0, np.log(0.4 / 0.6)]), "mean": np.zeros(1), "scale": np.ones(1)}
+    model |= {"logistic": np.array([0.0, np.log(0.4 / 0.6)])}
     assert boosting.vote(model, x)[0] == pytest.approx(0.68)
 
 
