@@ -73,13 +73,18 @@ def trailing_means(df: DataFrame, partition_by: Sequence[str], order_by: Sequenc
     return out.withColumns(fixes)
 
 
-def _in_chunks(df: DataFrame, keys: list[str], order_by: list[str], split_on: list[str],
-               chunk_rows: int, history: int) -> DataFrame:
-    """Rows with `_chunk` and `_place` within their entity; `_history` marks the copies of a
-    chunk's last rows that the next one looks back on."""
+def placed_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
+                split_on: Sequence[str] = ()) -> DataFrame:
+    """Rows with `_place`, their number from 0 within their entity.
+
+    With `split_on`, the leading columns of `order_by`, rows are numbered within each of its values
+    and the numbers then joined up from small counts, so no task sorts a whole entity.
+    """
     group = [*keys, *split_on]
     numbered = df.withColumn("_number", F.row_number().over(
         Window.partitionBy(*group).orderBy(*order_by)))
+    if not split_on:
+        return numbered.select(*df.columns, (F.col("_number") - 1).alias("_place"))
     # One row per entity and date, taken from the numbered rows so that their exchange is reused.
     sizes = numbered.groupBy(*group).agg(F.max("_number").alias("_size"))
     before = Window.partitionBy(*keys).orderBy(*split_on).rowsBetween(Window.unboundedPreceding, -1)
@@ -88,8 +93,29 @@ def _in_chunks(df: DataFrame, keys: list[str], order_by: list[str], split_on: li
     same = F.lit(True)
     for i, c in enumerate(group):
         same = same & F.col(c).eqNullSafe(F.col(f"_group_{i}"))
-    placed = numbered.join(starts, same).select(
+    return numbered.join(starts, same).select(
         *df.columns, (F.col("_start") + F.col("_number") - 1).alias("_place"))
+
+
+def near_marked(df: DataFrame, marked: str, keys: Sequence[str], order_by: Sequence[str],
+                back: int, ahead: int, split_on: Sequence[str] = ()) -> DataFrame:
+    """Rows at most `ahead` places after or `back` places before one where `marked` is true,
+    within their entity; the marked ones included."""
+    placed = placed_rows(df, keys, order_by, split_on)
+    around = placed.where(marked).select(
+        *[F.col(c).alias(f"_near_{i}") for i, c in enumerate(keys)],
+        F.explode(F.sequence(F.col("_place") - back, F.col("_place") + ahead)).alias("_near")).distinct()
+    same = F.col("_place") == F.col("_near")
+    for i, c in enumerate(keys):
+        same = same & F.col(c).eqNullSafe(F.col(f"_near_{i}"))
+    return placed.join(around, same, "left_semi").select(*df.columns)
+
+
+def _in_chunks(df: DataFrame, keys: list[str], order_by: list[str], split_on: list[str],
+               chunk_rows: int, history: int) -> DataFrame:
+    """Rows with `_chunk` and `_place` within their entity; `_history` marks the copies of a
+    chunk's last rows that the next one looks back on."""
+    placed = placed_rows(df, keys, order_by, split_on)
     own = F.floor(F.col("_place") / chunk_rows)
     last = F.col("_place") % chunk_rows >= chunk_rows - history
     entry = F.struct(own.alias("_chunk"), F.lit(False).alias("_history"))

@@ -7,7 +7,8 @@ play with a new key still lands. The merge is idempotent, so a batch replayed af
 from the checkpoint adds nothing, and the result does not depend on batch boundaries.
 
 New plays are appended with the id of the batch that stored them, so each batch costs what
-its rows cost. Offensive totals are additive partial sums per (game_id, team): each batch
+its rows cost. The files that batches leave are merged by `downfield.streaming.compaction`, on
+demand or after every so many batches. Offensive totals are additive partial sums per (game_id, team): each batch
 recomputes its partial from the plays tagged with its id and overwrites its own folder, so a
 batch replayed after a crash, at any point, leaves the same totals. Means are formed when the
 totals are read.
@@ -24,6 +25,7 @@ from downfield.schemas import KEYS, PBP
 from downfield.sources import nan_to_null
 from downfield.sources.ingest import append_new_rows, read_store
 from downfield.functions import truncate_to_long
+from downfield.streaming.compaction import compact, finish_compaction
 from pyspark.sql import types as T
 
 TOTALS_SCHEMA = T.StructType([
@@ -80,11 +82,18 @@ def _write_partial(spark: SparkSession, store: str, totals: str, batch_id: int)
 
 def start_play_ingest(spark: SparkSession, landing: str, store: str, checkpoint: str,
                       totals: str | None = None, files_per_batch: int | None = None,
-                      available_now: bool = True) -> StreamingQuery:
-    """Start the streaming ingest; with `totals`, also keep offensive totals per batch."""
+                      available_now: bool = True, compact_every: int | None = None) -> StreamingQuery:
+    """Start the streaming ingest; with `totals`, also keep offensive totals per batch.
+
+    `compact_every` merges the stored files before every so many batches. A compaction that was
+    stopped half-way is finished before the first batch.
+    """
     keys = KEYS["pbp"]
+    finish_compaction(spark, store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if compact_every and batch_id and batch_id % compact_every == 0:
+            compact(spark, store)
         append_new_rows(spark, batch, store, keys, PBP, BATCH_COLUMN, batch_id)
         if totals is not None:
             _write_partial(spark, store, totals, batch_id)

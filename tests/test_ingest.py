@@ -51,6 +51,21 @@ def test_keep_first_example(spark):
     assert got == [("g1", 10), ("g2", 7)]
 
 
+def test_a_game_that_moves_to_another_season_is_stored_once(spark):
+    import datetime as dt
+
+    from downfield.sources.ingest import append_new_rows
+    schema = spark.createDataFrame([], "game_id string, season int, v int, fetched_at timestamp").schema
+    early, late = (spark.createDataFrame([("g1", season, v, dt.datetime(2024, 1, v))], schema)
+                   for season, v in ((2020, 1), (2021, 2)))
+    merged, appended = _fresh("merged"), _fresh("appended")
+    for number, batch in enumerate((early, late, early)):
+        merge_keep_first(spark, batch, merged, ["game_id"], schema)
+        append_new_rows(spark, batch, appended, ["game_id"], schema, "_batch", number)
+    for store in (merged, appended):
+        assert [(r.season, r.v) for r in read_store(spark, store, schema).collect()] == [(2020, 1)]
+
+
 def test_replay_in_chunks_equals_all_at_once_and_rerun_is_idempotent(spark):
     from tests.conftest import data_root
     d = _small(data_root())
