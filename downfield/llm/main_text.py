@@ -1,12 +1,15 @@
 """Main text of web pages from flat text blocks.
 
 A page is read as a flat list of text blocks. Each is described by its word count and share of
-linked words, those of its neighbours, and the kinds of elements around it; a decision tree
-learned from a small labelled table keeps the blocks of the article.
+linked words, those of its neighbours, whether it lies where most of the page's plain words are,
+and whether a part around the article is named as such; a decision tree learned from a small
+labelled table keeps the blocks of the article. An element that holds the article is never taken
+for a part around it, whatever its name.
 """
 
 from __future__ import annotations
 
+import collections
 import html as entities
 import re
 from typing import Any
@@ -30,20 +33,35 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
         "track", "wbr"}
 FRAME = {"nav", "footer", "aside", "header", "menu", "form", "button", "dialog", "fieldset", "label"}
 BODY = {"article", "main"}
+HEADLINES = {"h1", "h2"}
+# Elements that hold a piece of an article, and never all of it.
+PARAGRAPHS = {"p", "li", "dt", "dd", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote"}
 # Elements that can stand in the head; any other ends it, since its end tag may be left out.
 HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 # Words in a class, id or role that name a part around the article, or the article.
 FRAME_HINT = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|replies|cookies?|consent"
+    r"(?:^|[\s_-])(ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|replies|cookies?|consent"
     r"|disclaimer|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pager"
     r"|pagination|popup|promo|related|search|share|sharing|sidebar|side|social|sponsored|sponsor"
-    r"|subscribe|toolbar|widget|alert|complementary|contentinfo)(?:$|[\s_-])")
+    r"|subscribe|toolbar|widget|alert|complementary|contentinfo)(?=$|[\s_-])")
+HEADER = {"header", "masthead", "banner"}
 BODY_HINT = re.compile(r"(?:^|[\s_-])(?:article|articlebody|content|entry|main|post|story)(?:$|[\s_-])")
 # Names that tell how a page is laid out or filed, such as `no-sidebar`, and not what a part is.
 _LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:no|with|without|has|have|hide|show|category|tag)[_-]\S*")
 _HINTS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# Open elements that a new one ends, since their end tags may be left out, and where the search stops.
+IMPLIED_ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+                "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
+                "th": ({"td", "th"}, {"tr", "table"}), "p": ({"p"}, set()), "option": ({"option"}, {"select"})}
 _NAME = re.compile(r"/?[a-zA-Z][^\s/>]*")
 
+# Plain words that show a page's article to lie outside the parts named as standing around it.
+BESIDE = 5
+# Open elements looked through for one that a new element ends.
+IMPLIED_DEPTH = 50
+
+Element = tuple[int, str, set[str], bool]
+
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after",
             "in_frame", "in_body", "page_has_body")
 
@@ -72,15 +90,15 @@ def text_blocks(page: str) -> tuple[list[str], list[list[float]]]:
     Character references are decoded and white space within a block becomes one space. An
     unclosed comment or script runs to the end of the page, as browsers have it.
 
-    Names in a class, id or role do not make a frame of an element that holds the `main` or the
-    longest `article`. Other articles can be comments or teasers, so a frame around them stays.
+    The time grows with the length of the page alone, also where end tags are missing.
     """
     blocks: list[str] = []
     facts: list[list[float]] = []
     text: list[tuple[str, bool]] = []
     opened: list[tuple[str, int, int]] = [("", 0, 0)]
-    # Of each element: its parent, its nearest article or main, its name and what its hints say.
-    elements: list[tuple[int, int, str, bool, bool]] = [(0, 0, "", False, False)]
+    count: collections.Counter[str] = collections.Counter()
+    # Of each element: its parent, its name, and the parts that its hints name.
+    elements: list[Element] = [(0, "", set(), False)]
     places: list[int] = []
     linked = False
 
@@ -94,12 +112,16 @@ def text_blocks(page: str) -> tuple[list[str], list[list[float]]]:
             places.append(opened[-1][2])
         text.clear()
 
+    def end_from(depth: int) -> None:
+        count.subtract(name for name, _, _ in opened[depth:])
+        del opened[depth:]
+
     at = 0
     while at < len(page):
         tag = page.find("<", at)
         tag = len(page) if tag < 0 else tag
         if opened[-1][0] == "head" and page[at:tag].strip():
-            opened.pop()
+            end_from(len(opened) - 1)
         if tag > at and not opened[-1][1]:
             text.append((page[at:tag], linked))
         if tag == len(page):
@@ -126,23 +148,27 @@ def text_blocks(page: str) -> tuple[list[str], list[list[float]]]:
         if name.lstrip("/") not in INLINE:
             close()
         if name[0] == "/":
-            depth = next((i for i in range(len(opened) - 1, 0, -1) if opened[i][0] == name[1:]), 0)
-            if depth:
-                del opened[depth:]
+            if count[name[1:]] > 0:
+                end_from(next(i for i in range(len(opened) - 1, 0, -1) if opened[i][0] == name[1:]))
             continue
         head = next((i for i, element in enumerate(opened[:3]) if element[0] == "head"), 0)
         if head and (name == "body" or head == len(opened) - 1 and name not in HEAD):
-            del opened[head:]
+            end_from(head)
         if name in VOID or attributes.endswith("/") or name in INLINE and name != "span":
             continue
-        if name in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and opened[-1][0] == name:
-            opened.pop()
+        if name in IMPLIED_ENDS:
+            ended, bounds = IMPLIED_ENDS[name]
+            depth = len(opened)
+            for i in range(len(opened) - 1, max(0, len(opened) - 1 - IMPLIED_DEPTH), -1):
+                if opened[i][0] in bounds or not bounds and opened[i][0] not in ended:
+                    break
+                depth = i if opened[i][0] in ended else depth
+            end_from(depth)
         hints = " ".join(filter(None, (x for m in _HINTS.findall(attributes) for x in m))).lower()
         hints = "" if name in ("html", "body") else _LAYOUT.sub("", hints)
-        parent = opened[-1][2]
-        opened.append((name, opened[-1][1] + (name in UNSEEN or "hidden" in attributes.split()), len(elements)))
-        elements.append((parent, len(elements) if name in BODY else elements[parent][1], name,
-                         bool(FRAME_HINT.search(hints)), bool(BODY_HINT.search(hints))))
+        elements.append((opened[-1][2], name, set(FRAME_HINT.findall(hints)), bool(BODY_HINT.search(hints))))
+        opened.append((name, opened[-1][1] + (name in UNSEEN or "hidden" in attributes.split()), len(elements) - 1))
+        count[name] += 1
         if name in RAW:
             stop = re.compile(rf"</{name}[\s/>]", re.I).search(page, at)
             at = stop.start() if stop else len(page)
@@ -152,25 +178,53 @@ def text_blocks(page: str) -> tuple[list[str], list[list[float]]]:
     return blocks, facts
 
 
-def _surroundings(elements: list[tuple[int, int, str, bool, bool]], places: list[int],
-                  facts: list[list[float]]) -> list[tuple[bool, bool]]:
-    """For each block, whether it lies in a frame and whether it lies in the article."""
-    words = {i: 0.0 for i, element in enumerate(elements) if element[2] in BODY}
+def _core(elements: list[Element], children: dict[int, list[int]], words: list[float]) -> int:
+    """The element that holds the article: the fullest `main` or `article`, else the smallest one
+    with over half of the plain words of its parent, and so on from the top.
+
+    A part named as standing around the article is entered only if next to no plain text is beside it.
+    """
+    named = [i for i, element in enumerate(elements) if element[1] in BODY and words[i]]
+    if named:
+        return max(named, key=lambda i: (elements[i][1] == "main", words[i]))
+    at = 0
+    while children.get(at):
+        framed = {i for i in children[at] if elements[i][1] in FRAME or elements[i][2]}
+        beside = words[at] - sum(words[i] for i in framed)
+        inside = [i for i in children[at] if i not in framed] if beside >= BESIDE else children[at]
+        inside = [i for i in inside if children.get(i) and elements[i][1] not in PARAGRAPHS]
+        best = max(inside, key=words.__getitem__, default=at)
+        if best == at or words[best] * 2 <= (beside if best not in framed else words[at]):
+            break
+        at = best
+    return at
+
+
+def _surroundings(elements: list[Element], places: list[int], facts: list[list[float]]) -> list[tuple[bool, bool]]:
+    """For each block, whether it lies in a part around the article, and whether in the article."""
+    words = [0.0] * len(elements)
     for place, fact in zip(places, facts, strict=True):
-        if elements[place][1]:
-            words[elements[place][1]] += fact[0]
-    around = {0}
-    for at in [*(i for i in words if elements[i][2] == "main"), max(words, key=lambda i: words[i], default=0)]:
-        while at not in around:
-            around.add(at)
-            at = elements[at][0]
+        words[place] += fact[0] * (1 - fact[1])
+    children: dict[int, list[int]] = {}
+    for i in range(len(elements) - 1, 0, -1):
+        words[elements[i][0]] += words[i]
+        children.setdefault(elements[i][0], []).append(i)
+    core = _core(elements, children, words)
+    around, at = {0}, core
+    while at not in around:
+        around.add(at)
+        at = elements[at][0]
+    if elements[core][1] in ("", "html", "body"):
+        core = -1
     found = [(False, False)]
-    for i, (parent, _, name, framed, bodied) in enumerate(elements[1:], 1):
-        framed = framed and i not in around
-        in_body = found[parent][1] or name in BODY or bodied and not framed
+    for i, (parent, name, frames, bodied) in enumerate(elements[1:], 1):
+        framed, in_body = found[parent]
         # The header of an article is the article's own headline.
-        in_frame = found[parent][0] or framed or name in FRAME and not (name == "header" and in_body)
-        found.append((in_frame, in_body))
+        own = frames - HEADER if in_body or i == core else frames
+        framed = framed or i not in around and bool(
+            own or name in FRAME and not (name == "header" and in_body))
+        found.append((framed, in_body or i == core or not framed and (
+            name in BODY or name in HEADLINES or bodied and i not in around)))
     return [found[place] for place in places]
 
 
@@ -207,6 +261,59 @@ LABELLED_PAGES: tuple[tuple[tuple[str, int], ...], ...] = (
       "before their roots reach down.</div>", 1),
      ("<div class='cookie-notice'>We use cookies to make this page work and to count its readers, "
       "and you can say no to the second kind at any time.</div>", 0), ("<div>Share</div>", 0)),
+    # The whole page is one form, and the links after the text have no name that tells them apart.
+    (("<form><div><a href='/'>Start</a> <a href='/all'>All recipes</a></div>", 0),
+     ("<div><h1>Soup</h1>", 1),
+     ("<p>Soak the peas over night, then let them simmer for two hours with an onion, a carrot and a bay "
+      "leaf until they fall apart.</p>", 1), ("<p>Add salt.</p>", 1),
+     ("<p>It tastes better on the second day, as <a href='/stew'>most stews</a> do, and can be frozen for "
+      "up to three months.</p>", 1),
+     ("<ul><li><a href='/1'>Ten soups for cold days</a></li>", 0), ("<li><a href='/2'>Bread without an oven</a></li>", 0),
+     ("<li><a href='/3'>What to do with old potatoes</a></li></ul></div>", 0),
+     ("<footer>Written by people who like to eat, and free to copy for everyone who names this page as the "
+      "place where it was found first.</footer></form>", 0)),
+    # Parts around the article follow directly on its long paragraphs.
+    (("<nav><a href='/'>Bees</a></nav>", 0), ("<div class='ad'>Honey from our own hives, three jars for the price of two "
+      "until the end of this week only.</div>", 0),
+     ("<article><h1>A hive on the roof</h1>", 1), ("<p><a href='/bees'>Bees in the city</a></p>", 1),
+     ("<p>Bees do well in the city, since parks and balconies flower from March to October and nobody sprays "
+      "them against insects or weeds.</p></article>", 1),
+     ("<footer>Printed on old paper by the society of friends of the bee, which has met in the back room of the "
+      "Green Tree since the spring of that year.</footer>", 0)),
+    (("<div class='text'><h2>Why the tide comes twice</h2>", 1),
+     ("<p>The moon pulls at the sea on the near side and leaves the water on the far side behind, so there are "
+      "two hills of water.</p></div>", 1),
+     ("<div class='comments'>My teacher drew this on the board forty years ago and I have only understood it today, "
+      "so thank you very much for it.</div>", 0), ("<div class='footer'>Imprint</div>", 0)),
+    # The article ends the page.
+    (("<div class='wrap'><div class='post'><h1>Planting garlic</h1>", 1), ("<p>Before the frost.</p>", 1),
+     ("<p>Push each clove a thumb deep into loose soil, point upwards, and leave a hand's width to the next one in "
+      "the row.</p></div></div>", 1)),
+    (("<div><h1>Lost and found</h1>", 1),
+     ("<p>A grey cat with a white ear has moved into the station and sleeps under the timetable, where it is fed by "
+      "the guards.</p>", 1), ("<p>Nobody asked.</p></div>", 1)),
+    # Nothing but blocks in a row.
+    (("<p><a href='/'>Home</a> <a href='/about'>About</a></p>", 0), ("<h2>The old mill</h2>", 1),
+     ("<p>The mill by the stream was built of oak three hundred years ago and ground the corn of four "
+      "villages until the railway came.</p>", 1), ("<p>It burned twice.</p>", 1),
+     ("<p>Today a couple from the city lives there, and on Sundays they show the great wheel to anyone who "
+      "rings the bell.</p>", 1), ("<p><a href='/mail'>Write to us</a></p>", 0), ("<p>All rights reserved</p>", 0)),
+    # A layout table without end tags.
+    (("<table><tr class='top-menu'><td><a href='/'>Index</a>", 0), ("<td><a href='/faq'>Questions</a>", 0),
+     ("<tr><td><h1>Mending a bicycle tube</h1>", 1),
+     ("<p>Find the hole by holding the tube under water, mark it with chalk and let the rubber dry before "
+      "you roughen it.</p>", 1), ("<p>Then glue.</p>", 1),
+     ("<p>Press the patch on for a minute, pump up the tube a little and look whether any air still comes "
+      "out at the edge.</p>", 1), ("<tr class='footer'><td>Last changed in May by the people of the workshop, who are there each "
+      "Friday and like to help with harder cases too.</table>", 0)),
+    # A headline in the article's own header, teasers beside it and readers' comments after it.
+    (("<div class='page'><article><header class='entry-header'><h1>Snow in April</h1>", 1), ("<p>By our reporter</p></header>", 1),
+     ("<div class='entry-content'><p>Snow fell on the coast for two nights and closed the pass, where forty cars "
+      "had to wait for the plough.</p>", 1), ("<ul><li>No one was hurt.</li>", 1), ("<li>Schools stay open.</li></ul></div></article>", 1),
+     ("<div class='sidebar'><p>Our readers chose the best photograph of the month, and it shows a fox that sleeps on "
+      "a parked car in the rain.</p></div>", 0),
+     ("<section id='comments'><p>We sat in the pass for six hours and were given tea by a farmer whom we would "
+      "like to thank here.</p></section></div>", 0)),
 )
 
 
