@@ -7,11 +7,12 @@ forward pass, and a text's is the product over its words.
 
 from __future__ import annotations
 
+import collections
 import itertools
-import re
 from typing import Any
 
 import numpy as np
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,9 @@ UNKNOWN = "und"
 # Letters of a word that are scaled together; probabilities stay far from underflow within it.
 RESCALE = 16
 REMEMBERED = 300_000
-_WORD = re.compile(r"[^\W\d_]+")
+# Words beyond this length are scored one at a time, so that short ones do not wait for them.
+LONG_WORD = 256
+_WORD = regex.compile(r"\p{L}+")
 
 
 def read_vocabulary(path: str) -> list[str]:
@@ -52,12 +55,34 @@ class PieceModel:
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language, over all its segmentations."""
         out = np.empty((len(words), len(self.languages)))
-        order = sorted(range(len(words)), key=lambda i: len(words[i]))
+        order = sorted((i for i in range(len(words)) if len(words[i]) <= LONG_WORD), key=lambda i: len(words[i]))
         for at in range(0, len(order), 2048):
             group = order[at:at + 2048]
             out[group] = self._forward([words[i] for i in group])
+        for i, word in enumerate(words):
+            if len(word) > LONG_WORD:
+                out[i] = self._forward_one(word)
         return out
 
+    def _forward_one(self, word: str) -> np.ndarray:
+        """The forward pass over one long word, in time proportional to its length."""
+        chances, find, missing = self.chances.tolist(), self.pieces.get, len(self.pieces)
+        # Sums for the last ends of prefixes, as many as a piece has letters, under a common scale.
+        recent = collections.deque([[1.0] * len(self.languages)], maxlen=self.longest_piece)
+        scale = np.zeros(len(self.languages))
+        for end in range(1, len(word) + 1):
+            total = [0.0] * len(self.languages)
+            for n in range(1, min(end, self.longest_piece) + 1):
+                piece = find(word[end - n:end], missing if n == 1 else None)
+                if piece is not None:
+                    total = [t + c * r for t, c, r in zip(total, chances[piece], recent[-n], strict=True)]
+            recent.append(total)
+            if end % RESCALE == 0:
+                top = np.array(recent).max(axis=0)
+                scale += np.log(top)
+                recent.extend((np.array(recent) / top).tolist())
+        return np.log(recent[-1]) + scale
+
     def _forward(self, words: list[str]) -> np.ndarray:
         longest = max(map(len, words))
         # Sums for as many ends of prefixes as a piece has letters, newest first, under a common scale.
