@@ -40,6 +40,15 @@ PIECES_PER_BLOCK = 20_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+def _without_case(raw: bytes) -> bytes:
+    """A text with A-Z as a-z, so that fewer different words are tokenised.
+
+    Texts in which case can matter stay as they are: those with an opening of special tokens, which
+    are known by their exact spelling, and those with marks that join a letter of one case only.
+    """
+    return raw if b"<|" in raw or b"\xcc" in raw or b"\xcd" in raw else raw.lower()
+
+
 class Tokens:
     """Token ids of texts as little-endian 32-bit words.
 
@@ -86,7 +95,7 @@ class Tokens:
     def encode(self, texts: list[str]) -> list[bytes]:
         if self.tokenizer is None:
             self._load()
-        parts = [_STOP.sub(rb" \1", t.encode("utf-8", "replace").lower()).split() for t in texts]
+        parts = [_STOP.sub(rb" \1", _without_case(t.encode("utf-8", "replace"))).split() for t in texts]
         needed = set().union(*parts)
         if len(self.known) + len(needed) > REMEMBERED:
             # The words met first are mostly the frequent ones, so those stay.
