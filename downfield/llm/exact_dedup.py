@@ -8,9 +8,13 @@ those are appended.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from downfield.llm.frames import written
+
 BUCKETS = 64
 
 
@@ -60,3 +64,28 @@ def deduplicate(spark: SparkSession, docs: DataFrame, index: str, path: str,
     return (batch.join(known, "text_sha256", "left")
             .select("doc_id", "keep_id", "group_size",
                     F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
+
+
+def deduplicate_in_batches(spark: SparkSession, docs: DataFrame, index: str, folder: str, batches: int = 2,
+                           buckets: int = BUCKETS, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """`deduplicate` for a table that arrives, or is worked off, in batches of rising ids.
+
+    Every text is hashed once, and the digests are written under `folder`. Each batch but the first
+    is compared with the index that the ones before it left, so the first row by id stands for its
+    text. `group_size` counts the rows of all batches. Null ids come with the first batch.
+    """
+    found = written(digests(docs, key, text), f"{folder}/digests")
+    shares = [i / batches for i in range(1, batches)]
+    cuts = sorted(set(found.agg(F.percentile_approx("doc_id", shares, 1000)).first()[0] or ()))
+    for since, upto in itertools.pairwise([None, *cuts, None]):
+        batch = found
+        if since is not None:
+            batch = batch.where(F.col("doc_id") > since)
+        if upto is not None:
+            batch = batch.where((F.col("doc_id") <= upto) | F.col("doc_id").isNull() & F.lit(since is None))
+        append_new(spark, batch, index, f"{folder}/index", buckets)
+    known = spark.read.schema(spark.table(index).schema).parquet(f"{folder}/index").drop("group_size")
+    sizes = found.groupBy("text_sha256").agg(F.count(F.lit(1)).alias("group_size"))
+    return (found.join(known.join(sizes, "text_sha256"), "text_sha256", "left")
+            .select("doc_id", "keep_id", "group_size",
+                    F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))

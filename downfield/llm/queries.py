@@ -87,9 +87,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which document stays of every group with equal texts, from a fresh digest index."""
+    """Which document stays of every group with equal texts, from a digest index filled in two batches."""
     folder, name = run_dir(spark, "digests"), f"text_digests_{uuid.uuid4().hex}"
-    return exact_dedup.deduplicate(spark, _table(spark, data_dir, "documents"), name, folder)
+    return exact_dedup.deduplicate_in_batches(spark, _table(spark, data_dir, "documents"), name, folder)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

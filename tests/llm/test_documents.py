@@ -81,6 +81,18 @@ def test_exact_duplicates_match_grouping_and_later_batches_add_only_new_texts(sp
     assert spark.table(name).count() == len(groups) + 2
 
 
+def test_batches_of_one_table_give_the_same_groups(spark, docs):
+    extra = spark.createDataFrame([(None, "lone"), (None, "one"), (3, "one")], "doc_id long, text string")
+    every = docs.select(F.col("doc_id").cast("long"), "text").union(extra)
+    at_once = exact_dedup.deduplicate(spark, every, f"d_{uuid.uuid4().hex}", run_dir(spark, "t"), 4)
+    name = f"d_{uuid.uuid4().hex}"
+    in_parts = exact_dedup.deduplicate_in_batches(spark, every, name, run_dir(spark, "t"), batches=4, buckets=4)
+    assert sorted(map(str, in_parts.collect())) == sorted(map(str, at_once.collect()))
+    assert spark.table(name).count() == at_once.select("text_sha256").distinct().count()
+    none = exact_dedup.deduplicate_in_batches(spark, every.limit(0), f"d_{uuid.uuid4().hex}", run_dir(spark, "t"))
+    assert none.count() == 0
+
+
 def test_contamination_matches_window_search(spark, docs, rows):
     source = dict(rows)[20].split()
     items = [(1, " ".join(source[5:30])), (2, " ".join(source[40:46])), (3, None), (4, "?!"),
