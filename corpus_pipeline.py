@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, as a fixed order of stages.
 
 Each stage takes the rows that the one before it kept and is written before the next one starts,
-so a run that loses machines repeats at most one stage.
+so a run that loses machines repeats at most one stage. Missing texts count as empty. Rows without an
+id pass every filter that works by id, and are packed like all others.
 """
 
 from __future__ import annotations
@@ -31,10 +32,10 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group with equal texts."""
+    """Keep the first document of each group with equal texts, once even if it was delivered twice."""
     found = exact_dedup.deduplicate(
         spark, docs, f"text_digests_{uuid.uuid4().hex}", run_dir(spark, "digests"))
-    return _without(docs, found.where("NOT kept"))
+    return _without(docs, found.where("NOT kept")).dropDuplicates(["doc_id", "text"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
