@@ -6,7 +6,8 @@ very common word is spread over all files. A phrase is looked up from its rarest
 postings, shifted back by the word's place in the phrase, must meet at one start. Only those
 starts are then compared word by word with the document.
 
-Phrases are joined in blocks of bounded size, so what is broadcast does not grow with them.
+Phrases are joined in blocks of bounded size, so what is broadcast does not grow with them. Which
+items a phrase stands in is looked up only at the end, once for each set of phrases found together.
 """
 
 from __future__ import annotations
@@ -125,16 +126,16 @@ def contamination(docs: DataFrame, items: DataFrame, folder: str, length: int =
     are written under `folder`.
     """
     index = build_index(docs, f"{folder}/postings", key, text)
-    windows = written(phrase_windows(items, length).groupBy("terms").agg(
-        F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
-        .withColumn("phrase", F.xxhash64("terms")), f"{folder}/windows")
+    cut = written(phrase_windows(items, length).select(
+        F.xxhash64("terms").alias("phrase"), "terms", F.col("item_id").cast("string").alias("item_id")).distinct(),
+        f"{folder}/windows")
+    windows = cut.select("phrase", "terms").distinct()
     starts = None
     for block in phrase_blocks(windows):
-        found = (phrase_starts(index, block.select("phrase", "terms"))
-                 .join(F.broadcast(block), "phrase"))
+        found = phrase_starts(index, block).join(F.broadcast(block), "phrase")
         starts = found if starts is None else starts.unionByName(found)
     per_doc = written(starts.groupBy("doc_id").agg(F.collect_set(
-        F.struct("start", "terms", "item_ids")).alias("found")), f"{folder}/starts")
+        F.struct("start", "terms")).alias("found")), f"{folder}/starts")
 
     read = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("body")).join(
         per_doc, "doc_id", "left").select("doc_id", words("body").alias("w"), "found")
@@ -144,11 +145,17 @@ def contamination(docs: DataFrame, items: DataFrame, folder: str, length: int =
         F.col("found").isNotNull(), true).alias("hits"))
     places = F.flatten(F.transform("hits", lambda h: F.sequence(
         h["start"], h["start"] + F.size(h["terms"]) - 1)))
-    listed = F.array_sort(F.array_distinct(F.flatten(F.transform("hits", lambda h: h["item_ids"]))))
-    counted = marked.select(
-        "doc_id", "n_words",
-        F.coalesce(F.size(F.array_distinct(places)), F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce(listed, F.array().cast("array<string>")).alias("item_ids"))
-    return counted.select("doc_id", "n_words", F.greatest("n_hit", F.lit(0)).alias("n_hit"),
-                          F.size("item_ids").cast("long").alias("n_items"), "item_ids",
-                          (F.col("n_hit") > 0).alias("contaminated"))
+    phrases = F.array_sort(F.array_distinct(F.transform("hits", lambda h: F.xxhash64(h["terms"]))))
+    counted = written(marked.select(
+        "doc_id", "n_words", F.greatest(F.size(F.array_distinct(places)), F.lit(0)).cast("long").alias("n_hit"),
+        F.when(F.size("hits") > 0, phrases).alias("phrases")), f"{folder}/marked")
+    hit = counted.where("n_hit > 0").withColumn("found", F.sha2(F.to_json("phrases").cast("binary"), 256))
+    # Documents that repeat the same passages share one list of items.
+    listed = (hit.groupBy("found").agg(F.first("phrases").alias("phrases"))
+              .select("found", F.explode("phrases").alias("phrase")).join(cut.select("phrase", "item_id"), "phrase")
+              .groupBy("found").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids")))
+    none = F.array().cast("array<string>")
+    return (hit.join(listed, "found").select("doc_id", "n_words", "n_hit", "item_ids")
+            .unionByName(counted.where("n_hit = 0").select("doc_id", "n_words", "n_hit", none.alias("item_ids")))
+            .select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), "item_ids",
+                    (F.col("n_hit") > 0).alias("contaminated")))

@@ -119,6 +119,16 @@ def test_contamination_matches_window_search(spark, docs, rows):
     assert sum(w[3] for w in want.values()) > 5
 
 
+def test_a_passage_that_all_items_share(spark):
+    passage = "please answer the question below in one short and simple sentence"
+    items = spark.createDataFrame([(i, f"{passage} number {i}") for i in range(3000)], "item_id long, text string")
+    rows = [(i, f"so {passage}" if i % 2 else "nothing of the kind") for i in range(40)]
+    got = phrase_index.contamination(
+        spark.createDataFrame(rows, "doc_id long, text string"), items, run_dir(spark, "t")).collect()
+    every = sorted(map(str, range(3000)))
+    assert all((r["item_ids"], r["n_hit"]) == ((every, 11) if r["doc_id"] % 2 else ([], 0)) for r in got)
+
+
 def test_contamination_of_documents_delivered_several_times(spark):
     passage = "one two three four five six seven eight nine ten"
     rows = [(1, f"so {passage} end"), (1, f"so {passage} end"), (2, f"{passage} end"),
