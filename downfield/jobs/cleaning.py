@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from downfield.jobs.teams import STORED_GAMES_SQL, STORED_PLAYS_SQL
 from downfield.operators import cleaning as C
+from downfield.operators.completeness import missing_game_data as missing_data
+from downfield.operators.reshape import union_seasons
 from downfield.schemas import PBP
 from downfield.session import run_dir
-from downfield.sources import (keep_first, keep_latest, read_table, scan_season_range,
+from downfield.sources import (keep_first, keep_latest, read_table, scan_named_tables, scan_season_range,
                                stored_games, stored_player_weeks, stored_plays)
 from downfield.sources.sinks import sink_table
 
@@ -150,3 +152,71 @@ def unlanded_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("l.away_score").alias("latest_away_score"),
         F.col("s.fetched_at").alias("stored_fetched_at"),
         F.col("l.fetched_at").alias("latest_fetched_at"))
+
+
+ALL_SEASONS_PLAYS_SQL = "WITH " + STORED_PLAYS_SQL + """,
+held AS (
+  SELECT season, count(touchdown) AS touchdown, count(interception) AS interception,
+         count(fumble_lost) AS fumble_lost, count(complete_pass) AS complete_pass,
+         count(penalty_yards) AS penalty_yards, count(n_offense) AS n_offense, count(n_defense) AS n_defense
+  FROM stored_plays GROUP BY season
+)
+SELECT p.* EXCLUDE (yrdln, extra_point_result) REPLACE (
+  CASE WHEN h.touchdown > 0 THEN coalesce(p.touchdown, 0) END AS touchdown,
+  CASE WHEN h.interception > 0 THEN coalesce(p.interception, 0) END AS interception,
+  CASE WHEN h.fumble_lost > 0 THEN coalesce(p.fumble_lost, 0) END AS fumble_lost,
+  CASE WHEN h.complete_pass > 0 THEN coalesce(p.complete_pass, 0) END AS complete_pass,
+  CASE WHEN h.penalty_yards > 0 THEN coalesce(p.penalty_yards, 0) END AS penalty_yards,
+  CASE WHEN h.n_offense > 0 THEN trunc(coalesce(p.n_offense, 0)) END AS n_offense,
+  CASE WHEN h.n_defense > 0 THEN trunc(coalesce(p.n_defense, 0)) END AS n_defense)
+FROM stored_plays p JOIN held h ON p.season IS NOT DISTINCT FROM h.season
+"""
+
+
+def all_seasons_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored plays cleaned season by season and stacked into one table.
+
+    Each season is written with only the columns that hold a value in it. The stacked table has all
+    declared columns; one that a season lacks is NULL there.
+    """
+    root = run_dir(spark, "all_seasons_plays")
+    stored_plays(spark, data_dir).write.partitionBy("season").parquet(f"{root}/stored")
+    plays = spark.read.parquet(f"{root}/stored")
+    seasons = []
+    for season, columns in sorted(C.season_columns(C.column_profile(plays)).items()):
+        path = f"{root}/seasons/{season}"
+        C.clean_season(plays.where(F.col("season") == season), columns).write.parquet(path)
+        seasons.append(spark.read.parquet(path))
+    if not seasons:
+        return spark.createDataFrame([], PBP)
+    stacked = union_seasons([*seasons, spark.createDataFrame([], PBP)], PBP).select(*PBP.fieldNames())
+    stacked.write.parquet(f"{root}/all")
+    return spark.read.parquet(f"{root}/all")
+
+
+MISSING_GAME_DATA_SQL = "WITH " + STORED_GAMES_SQL + """,
+plays AS (SELECT game_id, count(DISTINCT play_id) AS n FROM pbp GROUP BY game_id),
+players AS (SELECT season, week, recent_team AS team, count(DISTINCT player_id) AS n FROM weekly_stats GROUP BY ALL),
+snaps AS (SELECT season, week, team, count(DISTINCT player_id) AS n FROM snap_counts GROUP BY ALL),
+found AS (
+  SELECT g.game_id, g.season, g.week, g.home_score IS NOT NULL AND g.away_score IS NOT NULL AS has_result,
+    coalesce(p.n, 0) AS plays, coalesce(h.n, 0) AS home_players, coalesce(a.n, 0) AS away_players,
+    coalesce(hs.n, 0) AS home_snap_players, coalesce(aws.n, 0) AS away_snap_players,
+    EXISTS (FROM advanced_games x WHERE x.game_id = g.game_id AND x.season = g.season AND x.week = g.week) AS has_extras
+  FROM stored_games g
+  LEFT JOIN plays p USING (game_id)
+  LEFT JOIN players h ON (h.season, h.week, h.team) = (g.season, g.week, g.home_team)
+  LEFT JOIN players a ON (a.season, a.week, a.team) = (g.season, g.week, g.away_team)
+  LEFT JOIN snaps hs ON (hs.season, hs.week, hs.team) = (g.season, g.week, g.home_team)
+  LEFT JOIN snaps aws ON (aws.season, aws.week, aws.team) = (g.season, g.week, g.away_team)
+)
+SELECT * FROM found WHERE NOT has_result OR NOT has_extras OR least(
+  plays, home_players, away_players, home_snap_players, away_snap_players) = 0
+"""
+
+
+def missing_game_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored games that lack a result, plays, player statistics, snap counts or extras."""
+    found = scan_named_tables(spark, data_dir, ("pbp", "weekly_stats", "snap_counts", "advanced_games"))
+    return missing_data(stored_games(spark, data_dir), found["pbp"], found["weekly_stats"],
+                        found["snap_counts"], found["advanced_games"])

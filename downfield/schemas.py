@@ -82,11 +82,17 @@ ADVANCED_GAMES = _struct(
     "field_condition string"
 )
 
+SNAP_COUNTS = _struct(
+    "player_id string, season int, week int, team string, offense_snaps double, "
+    "snap_percentage double, fetched_at timestamp"
+)
+
 SCHEMAS = {
     "schedules": SCHEDULES,
     "weekly_stats": WEEKLY_STATS,
     "pbp": PBP,
     "advanced_games": ADVANCED_GAMES,
+    "snap_counts": SNAP_COUNTS,
 }
 
 # Natural keys of each feed; a fetch time distinguishes deliveries of the same key.
@@ -95,6 +101,7 @@ KEYS = {
     "weekly_stats": ("player_id", "season", "week"),
     "pbp": ("game_id", "play_id"),
     "advanced_games": ("game_id", "season", "week"),
+    "snap_counts": ("player_id", "season", "week"),
 }
 
 FETCH_TIME = "fetched_at"

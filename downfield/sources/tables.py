@@ -9,15 +9,19 @@ view where the newest fetch wins.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from downfield.schemas import FETCH_TIME, KEYS, SCHEMAS
 
+log = logging.getLogger(__name__)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table `name` under `data_dir` (any Hadoop-compatible URI)."""
@@ -77,11 +81,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 
 def scan_named_tables(spark: SparkSession, data_dir: str,
                       names: Iterable[str]) -> dict[str, DataFrame]:
-    """Load several tables by name; an absent one becomes empty with its declared schema."""
+    """Load several optional tables by name.
+
+    One that is absent or can't be read is reported in the log and becomes empty with its declared
+    schema.
+    """
     out = {}
     for name in names:
-        df = read_table(spark, data_dir, name, missing_ok=True)
-        out[name] = df if df is not None else empty_table(spark, name)
+        try:
+            out[name] = read_table(spark, data_dir, name)
+        except (PySparkException, Py4JJavaError, ValueError) as error:
+            log.warning("optional table %s is taken as empty: %s", name, str(error).splitlines()[0])
+            out[name] = empty_table(spark, name)
     return out
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from downfield.session import build_session
 
-TABLES = ("schedules", "weekly_stats", "pbp", "advanced_games")
+TABLES = ("schedules", "weekly_stats", "pbp", "advanced_games", "snap_counts")
 
 
 def data_root() -> str:

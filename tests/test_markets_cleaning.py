@@ -6,6 +6,8 @@ import pytest
 
 from downfield.jobs import cleaning as C
 from downfield.jobs import markets as M
+from downfield.schemas import PBP
+from downfield.sources import scan_named_tables
 from tests.compare import assert_same
 from tests.conftest import duck_for
 
@@ -29,6 +31,7 @@ CASES = [
     ("play_column_profile", C.play_column_profile, C.PLAY_COLUMN_PROFILE_SQL,
      ["season", "column_name"]),
     ("season_range_scan", C.season_range_scan, C.SEASON_RANGE_SCAN_SQL, ["game_id", "play_id"]),
+    ("missing_game_data", C.missing_game_data, C.MISSING_GAME_DATA_SQL, ["game_id"]),
     ("unlanded_corrections", C.unlanded_corrections, C.UNLANDED_CORRECTIONS_SQL, ["game_id"]),
 ]
 
@@ -41,3 +44,17 @@ def test_matches_sql(spark, sf_dir, duck, name, job, sql, key):
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql, key):
     assert_same(job(spark, odd_dir), duck_for(odd_dir).sql(sql), key)
+
+
+def test_all_seasons_plays_match_sql(spark, sf_dir, duck):
+    columns = [f.name for f in PBP.fields if f.name not in ("yrdln", "extra_point_result")]
+    found = C.all_seasons_plays(spark, sf_dir)
+    assert found.schema == PBP
+    assert_same(found.select(*columns), duck.sql(C.ALL_SEASONS_PLAYS_SQL), ["game_id", "play_id"])
+
+
+def test_absent_and_broken_optional_tables_count_as_empty(spark, tmp_path, caplog):
+    (tmp_path / "snap_counts.parquet").write_bytes(b"this is no Parquet file")
+    found = scan_named_tables(spark, str(tmp_path), ("snap_counts", "advanced_games"))
+    assert {name: rows.count() for name, rows in found.items()} == {"snap_counts": 0, "advanced_games": 0}
+    assert caplog.text.count("taken as empty") == 2
