@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downfield.jobs.teams import STORED_GAMES_SQL, STORED_PLAYS_SQL
+from downfield.operators import forecast
 from downfield.operators import players as P
+from downfield.session import run_dir
 from downfield.sources import stored_games, stored_player_weeks, stored_plays
 
 STORED_WEEKS_SQL = """
@@ -301,7 +303,6 @@ def player_week_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide player-week feature table built from all three stored feeds."""
     from downfield.operators.teams import team_game_features
     from downfield.plans.player_week import player_week_features as build
-    from downfield.session import run_dir
     games = stored_games(spark, data_dir)
     # Four branches and two column-discovery jobs read the stored plays: write them once as a
     # Parquet table on shared storage (each branch then reads only its columns) rather than
@@ -311,3 +312,11 @@ def player_week_features(spark: SparkSession, data_dir: str) -> DataFrame:
     plays = spark.read.parquet(path)
     return build(stored_player_weeks(spark, data_dir), games, plays,
                  team_game_features(games, plays))
+
+
+def player_points_forecast(spark: SparkSession, data_dir: str, first_season: int = 2009,
+                           last_season: int = 2024) -> DataFrame:
+    """Fantasy points forecast of every player-week, beside the player's recent average and the points scored."""
+    path = run_dir(spark, "player_points_forecast")
+    forecast.forecast_rows(stored_player_weeks(spark, data_dir), stored_games(spark, data_dir)).write.parquet(path)
+    return forecast.forecast_points(spark.read.parquet(path), first_season, last_season)

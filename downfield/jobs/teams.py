@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from downfield.operators import ratings
 from downfield.operators import teams as T
 from downfield.sources import stored_games, stored_plays
 
@@ -273,3 +274,8 @@ def team_efficiency_form(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_game_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full team-game feature table."""
     return T.team_game_features(stored_games(spark, data_dir), stored_plays(spark, data_dir))
+
+
+def strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opponent-adjusted strength of both teams before every stored game."""
+    return ratings.strength_ratings(stored_games(spark, data_dir))

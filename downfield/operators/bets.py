@@ -6,8 +6,11 @@ filter or aggregation: nothing runs row by row on the driver.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +23,10 @@ VALUE_THRESHOLD = 0.02
 # Minimum edges to choose from, in rising order.
 EDGE_THRESHOLDS = (0.0, 0.02, 0.04, 0.06, 0.08, 0.10)
 
+# Redraws of a market's bets: blocks that run side by side, and the redraws of each.
+REDRAW_BLOCKS = 80
+REDRAWS_PER_BLOCK = 500
+
 LEDGER_COLUMNS = (
     "game_id", "season", "week", "gameday", "home_team", "away_team", "target", "bet_side",
     "model_prob", "implied_prob", "edge", "original_odds", "decimal_odds", "true_outcome",
@@ -110,6 +117,42 @@ def backtest_summary(spark: SparkSession, ledger: DataFrame,
         F.coalesce(F.try_divide(100.0 * profit, wagered), F.lit(0.0)).alias("roi")))
 
 
+def _redraw(rows: pa.Table) -> pa.Table:
+    """Returns of one block of redraws, from the number of bets per profit of a market."""
+    rows = rows.sort_by("profit_loss")
+    target, block = rows.column("target")[0].as_py(), rows.column("block")[0].as_py()
+    profits, bets = (rows.column(c).to_numpy() for c in ("profit_loss", "bets"))
+    n = int(bets.sum())
+    draw = np.random.default_rng([zlib.crc32(target.encode()), block])
+    drawn = draw.multinomial(n, bets / n, size=REDRAWS_PER_BLOCK) @ profits
+    return pa.table({"target": [target] * len(drawn), "bets": pa.array([n] * len(drawn), pa.int64()),
+                     "profit": [float(bets @ profits)] * len(drawn), "redrawn": drawn})
+
+
+def profit_interval(ledger: DataFrame, stake: float = STAKE) -> DataFrame:
+    """How far each market's return could be luck, by drawing its bets anew many times.
+
+    A redraw takes as many bets as the market has, any of them each time. `roi_low` and `roi_high`
+    (percent) hold the middle 95% of the redraws, and `loss_chance` is the share that lose money.
+    Bets are first counted by profit. As prices are whole American odds, a block holds few rows
+    however many bets there are. Equal ledgers give equal results.
+    """
+    counted = ledger.groupBy("target", "profit_loss").agg(F.count(F.lit(1)).alias("bets"))
+    redrawn = (counted.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(REDRAW_BLOCKS - 1))))
+               .groupBy("target", "block")
+               .applyInArrow(_redraw, "target string, bets long, profit double, redrawn double"))
+
+    def roi(profit: str) -> Column:
+        return 100.0 * F.col(profit) / (stake * F.col("bets"))
+
+    return redrawn.select("target", "bets", roi("profit").alias("roi"), roi("redrawn").alias("redrawn")).groupBy(
+        "target").agg(
+        F.max("bets").alias("bets"), F.max("roi").alias("roi"),
+        F.expr("percentile_disc(0.025) WITHIN GROUP (ORDER BY redrawn)").alias("roi_low"),
+        F.expr("percentile_disc(0.975) WITHIN GROUP (ORDER BY redrawn)").alias("roi_high"),
+        F.avg((F.col("redrawn") < -1e-9).cast("double")).alias("loss_chance"))
+
+
 def tuned_thresholds(sides: DataFrame, thresholds: Sequence[float] = EDGE_THRESHOLDS,
                      fixed: float = VALUE_THRESHOLD, stake: float = STAKE) -> DataFrame:
     """Bet every season with the minimum edge that earned most in earlier seasons.
