@@ -6,8 +6,10 @@ import dataclasses
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from downfield.operators import boosting
+from downfield.operators import models as ML
 
 
 @pytest.mark.parametrize("settings", [boosting.WEIGHTED, boosting.UNWEIGHTED])
@@ -31,3 +33,20 @@ def test_mirrored_features_give_the_same_tree():
     beside = boosting.fit_trees(np.hstack((x, -x)), y, np.ones(len(y)), settings)
     assert (beside[:, :, 0] < 8).all()
     assert np.array_equal(alone[:, :, 4], beside[:, :, 4])
+
+
+def test_rows_end_in_the_leaf_that_their_values_lead_to():
+    # Feature 1 up to 0.5: leaf 1. Above it, feature 0 up to -1: leaf 3, else leaf 4.
+    deep = [[1, 0.5, 1, 2, 9], [-1, 0, 0, 0, 0.25], [0, -1.0, 3, 4, 9], [-1, 0, 0, 0, -2.0], [-1, 0, 0, 0, 3.0]]
+    flat = [[-1, 0, 0, 0, 0.5]] + [[-1, 0, 0, 0, 0]] * 4
+    x = np.array([[0.0, 0.5], [-1.0, 0.6], [-0.9, 0.6]] * 30_000)
+    found = boosting.tree_chances(np.array([deep, flat]), x)
+    assert np.allclose(found, np.tile(1 / (1 + np.exp([-0.75, 1.5, -3.5])), 30_000), atol=1e-12)
+
+
+def test_scoring_is_dealt_over_all_cores(spark):
+    model = boosting.to_bytes({"mean": np.zeros(1), "deviation": np.ones(1), "logistic": np.array([1.0, 0.0])})
+    games = spark.range(500).select(F.col("id").cast("string").alias("game_id"), (F.col("id") / 500).alias("a"))
+    scored = ML.score(games.coalesce(1), ["a"], model).withColumn("task", F.spark_partition_id())
+    assert scored.select("task").distinct().count() >= spark.sparkContext.defaultParallelism
+    assert scored.count() == 500
