@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from downfield.operators import boosting
+from downfield.operators import boosting, logistic
 from downfield.operators import models as ML
 
 
@@ -50,3 +50,20 @@ def test_scoring_is_dealt_over_all_cores(spark):
     scored = ML.score(games.coalesce(1), ["a"], model).withColumn("task", F.spark_partition_id())
     assert scored.select("task").distinct().count() >= spark.sparkContext.defaultParallelism
     assert scored.count() == 500
+
+
+def test_few_tasks_send_logistic_sums(spark, monkeypatch):
+    rows = spark.range(400).select(
+        F.lit("home_win").alias("target"), F.lit(2010).alias("season"), (F.col("id") % 2).cast("double").alias("label"),
+        F.array((F.col("id") % 7).cast("double")).alias("x")).repartition(100)
+    tasks, plain = [], type(rows).mapInArrow
+
+    def noted(frame, *rest):
+        tasks.append(frame.rdd.getNumPartitions())
+        return plain(frame, *rest)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", noted)
+    fold = "home_win", 2011
+    sums = logistic.fold_sums(rows, {fold: logistic.Scaling(np.zeros(1), np.ones(1), (1.0, 1.0))}, {fold: np.zeros(2)})
+    assert abs(sums[fold][0] - 400 * np.log(2)) < 1e-9
+    assert tasks == [2 * spark.sparkContext.defaultParallelism]
