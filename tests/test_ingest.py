@@ -132,3 +132,19 @@ def test_tagged_append_replay_adds_nothing(spark):
     got = read_store(spark, store, schema).drop("_batch")
     assert got.count() == before == keep_first(feed, keys).count()
     assert_same(got, keep_first(feed, keys).toPandas(), list(keys) + ["fetched_at"])
+
+
+def test_a_merge_leaves_only_the_store(spark, tmp_path):
+    feed = read_table(spark, _small(os.environ["TEST_DATA_DIR"]), "schedules")
+    root = spark.conf.get("spark.checkpoint.dir")
+
+    def kept_blocks():
+        return {name for _, folders, _ in os.walk(root) for name in folders if name.startswith("rdd-")}
+
+    before = kept_blocks()
+    for merge in (merge_keep_first, merge_keep_latest):
+        store = str(tmp_path / merge.__name__)
+        for part in _chunks(feed):
+            merge(spark, part, store, KEYS["schedules"], SCHEMAS["schedules"])
+    assert sorted(os.listdir(tmp_path)) == ["merge_keep_first", "merge_keep_latest"]
+    assert kept_blocks() == before
