@@ -7,6 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Ratings are settled once no correction, in points, is larger than this.
+SETTLED = 1e-12
+STEPS = 10_000
+
 
 def fit_ratings(home: list[str], away: list[str], games: np.ndarray,
                 margins: np.ndarray) -> tuple[float, dict[str, float]]:
@@ -14,16 +18,36 @@ def fit_ratings(home: list[str], away: list[str], games: np.ndarray,
 
     Each pair of teams comes with its number of games and the sum of their margins, home minus away.
     The solution minimises the squared errors of all games plus the squares of the ratings, so a
-    team with few games stays near 0.
+    team with few games stays near 0. It is found by conjugate gradients, which hold a few numbers
+    per pair and per team, and no table of pairs by teams.
     """
-    place = {team: i for i, team in enumerate(sorted({*home, *away}), start=1)}
-    terms = np.zeros((len(home), len(place) + 1))
-    terms[:, 0] = 1.0
-    np.add.at(terms, (np.arange(len(home)), [place[t] for t in home]), 1.0)
-    np.add.at(terms, (np.arange(len(away)), [place[t] for t in away]), -1.0)
-    penalty = np.diag([0.0] + [1.0] * len(place))
-    solved = np.linalg.solve((terms.T * games) @ terms + penalty, terms.T @ margins)
-    return float(solved[0]), {team: float(solved[i]) for team, i in place.items()}
+    teams, place = np.unique([*home, *away], return_inverse=True)
+    at_home, at_away = place[:len(home)], place[len(home):]
+
+    def per_team(values: np.ndarray) -> np.ndarray:
+        """Sum of `values` over all pairs, and per team its home minus its away sum."""
+        return np.concatenate(([values.sum()], np.bincount(at_home, values, len(teams))
+                               - np.bincount(at_away, values, len(teams))))
+
+    def curved(move: np.ndarray) -> np.ndarray:
+        change = per_team(games * (move[0] + move[1:][at_home] - move[1:][at_away]))
+        change[1:] += move[1:]
+        return change
+
+    scale = np.concatenate(([games.sum()], 1.0 + np.bincount(place, np.tile(games, 2), len(teams))))
+    found, rest = np.zeros(len(scale)), per_team(margins)
+    step = rest / scale
+    move, size = step, rest @ step
+    for _ in range(STEPS):
+        if np.abs(step).max() <= SETTLED:
+            break
+        slope = curved(move)
+        length = size / (move @ slope)
+        found, rest = found + length * move, rest - length * slope
+        step = rest / scale
+        size, before = rest @ step, size
+        move = step + size / before * move
+    return float(found[0]), dict(zip(teams.tolist(), found[1:].tolist(), strict=True))
 
 
 def _fit_week(rows: pa.Table) -> pa.Table:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from downfield.jobs import players, teams
 from downfield.operators.bets import profit_interval
 from downfield.operators.forecast import solve_regression
-from downfield.operators.ratings import strength_ratings
+from downfield.operators.ratings import fit_ratings, strength_ratings
 from downfield.sources import stored_games
 
 GAME = "game_id string, season int, week int, home_team string, away_team string, home_score int, away_score int"
@@ -53,6 +54,23 @@ def test_ratings_minimise_the_errors_of_all_used_games(spark, odd_dir):
         assert (row.home_edge, row.home_rating, row.away_rating, row.expected_margin) == pytest.approx(wanted, abs=1e-7)
 
 
+def test_ratings_of_many_teams_take_little_memory():
+    # Made-up results: 1,000 teams in a ring, each at home to its next five.
+    home = np.tile(np.arange(1000), 5)
+    away = (home + np.repeat(np.arange(1, 6), 1000)) % 1000
+    tracemalloc.start()
+    edge, ratings = fit_ratings([f"t{i:03}" for i in home], [f"t{i:03}" for i in away], np.ones(5000),
+                                (home * 7 % 31 - away * 7 % 31 + 3).astype(float))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5_000_000
+    found = np.array([ratings[f"t{i:03}"] for i in range(1000)])
+    missed = (home * 7 % 31 - away * 7 % 31 + 3) - edge - found[home] + found[away]
+    # At the minimum no change of the edge or of a rating lowers the sum of squares.
+    assert missed.sum() == pytest.approx(0, abs=1e-6)
+    assert np.bincount(home, missed) - np.bincount(away, missed) == pytest.approx(found, abs=1e-6)
+
+
 def test_profit_interval_against_all_redraws(spark):
     # Made-up ledgers: two small ones whose redraws can all be listed, and a single bet.
     ledgers = {"few": [9.0, -10.0, -10.0, 21.5, 5.0], "even": [10.0, -10.0, 10.0, -10.0, 10.0, -10.0], "one": [4.0]}
