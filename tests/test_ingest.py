@@ -148,3 +148,12 @@ def test_a_merge_leaves_only_the_store(spark, tmp_path):
             merge(spark, part, store, KEYS["schedules"], SCHEMAS["schedules"])
     assert sorted(os.listdir(tmp_path)) == ["merge_keep_first", "merge_keep_latest"]
     assert kept_blocks() == before
+
+
+def test_deliveries_are_sorted_only_after_the_shuffle(spark):
+    # Made-up deliveries: two of each key.
+    rows = spark.range(20).selectExpr("id % 10 AS k", "id AS v", "timestamp_seconds(id) AS fetched_at")
+    first = keep_first(rows, ["k"])
+    before_shuffle = first._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[2]
+    assert "hashpartitioning" in before_shuffle and "Sort" not in before_shuffle
+    assert sorted(r["v"] for r in first.collect()) == list(range(10))
