@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import Row
 
 from downfield.jobs import players as J
 from downfield.operators import players as P
+from downfield.plans.player_week import PLAY_COLUMNS
+from downfield.session import shared_dir
 from tests.compare import assert_same
-from tests.conftest import duck_for
+from tests.conftest import data_root, duck_for
 
 PW = ["player_id", "season", "week"]
 COV = ["player_id", "season", "week", "coverage", "scheme"]
@@ -76,3 +80,11 @@ def test_coverage_wide_has_no_empty_rows(spark, sf_dir):
     wide = J.coverage_history_wide(spark, sf_dir)
     assert wide.count() > 0
     assert all(c == c.lower() for c in wide.columns)
+
+
+def test_player_weeks_store_only_the_play_columns_they_read(spark):
+    plays = f"{shared_dir(spark)}/downfield/player_week_plays".removeprefix("file:")
+    before = set(os.listdir(plays)) if os.path.isdir(plays) else set()
+    J.player_week_features(spark, os.path.join(data_root(), "sf0.001"))
+    stored, = set(os.listdir(plays)) - before
+    assert set(spark.read.parquet(f"{plays}/{stored}").columns) == set(PLAY_COLUMNS)
