@@ -52,6 +52,18 @@ def test_scoring_is_dealt_over_all_cores(spark):
     assert scored.count() == 500
 
 
+def test_each_tree_member_of_a_fold_grows_alone(spark, monkeypatch):
+    rows = spark.range(40).select(
+        F.lit("home_win").alias("target"), F.col("id").cast("string").alias("game_id"), F.lit(2010).alias("season"),
+        (F.col("id") % 2).cast("double").alias("label"), F.col("id").cast("double").alias("a"))
+    fold = spark.createDataFrame([("home_win", 2011, 40, 20)],
+                                 "target string, test_season int, train_rows long, train_positives long")
+    # In place of trees, what each fit was asked for.
+    monkeypatch.setattr(ML, "fit_tree_members", lambda x, y, members: {m: np.array([len(members), len(y)]) for m in members})
+    model = ML.load_parts(ML.fit_folds(rows, ["a"], fold, boosting.TREE_MEMBERS)["home_win", 2011])
+    assert {m: model[m].tolist() for m in boosting.TREE_MEMBERS} == {"weighted": [1, 40], "unweighted": [1, 40]}
+
+
 def test_few_tasks_send_logistic_sums(spark, monkeypatch):
     rows = spark.range(400).select(
         F.lit("home_win").alias("target"), F.lit(2010).alias("season"), (F.col("id") % 2).cast("double").alias("label"),
