@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from downfield.jobs import ingest as J
 from downfield.schemas import KEYS, SCHEMAS
 from downfield.sources import keep_first, keep_latest, read_table
-from downfield.sources.ingest import merge_keep_first, merge_keep_latest, read_store
+from downfield.sources.ingest import merge_keep_first, merge_keep_latest, read_store, unseen_rows
 from tests.compare import assert_same
 
 
@@ -37,7 +39,6 @@ def _chunks(feed, n=3):
 
 def test_keep_first_example(spark):
     schema = "game_id string, season int, v int, fetched_at timestamp"
-    import datetime as dt
     t = [dt.datetime(2024, 1, d) for d in (1, 2, 3)]
     store = _fresh("s")
     stored = spark.createDataFrame([("g1", 2020, 10, t[0])], schema)
@@ -52,8 +53,6 @@ def test_keep_first_example(spark):
 
 
 def test_a_game_that_moves_to_another_season_is_stored_once(spark):
-    import datetime as dt
-
     from downfield.sources.ingest import append_new_rows
     schema = spark.createDataFrame([], "game_id string, season int, v int, fetched_at timestamp").schema
     early, late = (spark.createDataFrame([("g1", season, v, dt.datetime(2024, 1, v))], schema)
@@ -157,3 +156,23 @@ def test_deliveries_are_sorted_only_after_the_shuffle(spark):
     before_shuffle = first._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[2]
     assert "hashpartitioning" in before_shuffle and "Sort" not in before_shuffle
     assert sorted(r["v"] for r in first.collect()) == list(range(10))
+
+
+def test_new_rows_are_shuffled_whole_only_once(spark):
+    """Also when the keys of a batch are too many to be broadcast."""
+    schema = "a string, b int, text string, fetched_at timestamp"
+    at = [dt.datetime(2024, 1, day, tzinfo=dt.timezone.utc) for day in range(1, 4)]
+    batch = spark.createDataFrame([("x", 1, "late", at[1]), ("x", 1, "first", at[0]), ("x", 2, "seen", at[0]), (None, 1, "seen", at[0]),
+                                   (None, 2, "undated", None), (None, 2, "dated", at[2])], schema)
+    stored = spark.createDataFrame([("x", 2, "old", at[2]), (None, 1, "old", at[2]), ("y", 1, "old", at[2])], schema)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = unseen_rows(batch, stored, ["a", "b"])
+        plan = new._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        assert {r["text"] for r in new.collect()} == {"first", "dated"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = re.findall(r"\) Exchange\s+Input \[\d+\]: \[(.*?)\]", plan)
+    assert len(shuffled) == 3 and sum("text" in columns for columns in shuffled) == 1
