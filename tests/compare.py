@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 import pandas as pd
 
@@ -59,3 +60,16 @@ def assert_same(spark_df, duck_rel_or_pdf, key, tol=1e-9, columns=None):
     for lr, rr in zip(lrows, rrows):
         for name, a, b in zip(names, lr, rr):
             assert _equal(a, b, tol), f"{name}: spark {a!r} vs duckdb {b!r} in row {lr[:len(key)]}"
+
+
+def shuffled_columns(rows) -> list[set[str]]:
+    """The columns that each shuffle of a query carries."""
+    spark, shown = rows.sparkSession, "spark.sql.debug.maxToStringFields"
+    before = spark.conf.get(shown)
+    spark.conf.set(shown, "10000")
+    try:
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        plan = rows._jdf.queryExecution().explainString(mode)
+    finally:
+        spark.conf.set(shown, before)
+    return [set(re.findall(r"(\w+)#\d+", found)) for found in re.findall(r"\) Exchange\s+Input \[\d+\]: \[(.*?)\]\n", plan)]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from downfield.jobs import ingest as J
 from downfield.schemas import KEYS, SCHEMAS
 from downfield.sources import keep_first, keep_latest, read_table
 from downfield.sources.ingest import merge_keep_first, merge_keep_latest, read_store, unseen_rows
-from tests.compare import assert_same
+from tests.compare import assert_same, shuffled_columns
 
 
 def _small(root):
@@ -169,10 +168,8 @@ def test_new_rows_are_shuffled_whole_only_once(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         new = unseen_rows(batch, stored, ["a", "b"])
-        plan = new._jdf.queryExecution().explainString(
-            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        shuffled = shuffled_columns(new)
         assert {r["text"] for r in new.collect()} == {"first", "dated"}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    shuffled = re.findall(r"\) Exchange\s+Input \[\d+\]: \[(.*?)\]", plan)
     assert len(shuffled) == 3 and sum("text" in columns for columns in shuffled) == 1

@@ -11,7 +11,7 @@ from downfield.jobs import players as J
 from downfield.operators import players as P
 from downfield.plans.player_week import PLAY_COLUMNS
 from downfield.session import shared_dir
-from tests.compare import assert_same
+from tests.compare import assert_same, shuffled_columns
 from tests.conftest import data_root, duck_for
 
 PW = ["player_id", "season", "week"]
@@ -88,3 +88,13 @@ def test_player_weeks_store_only_the_play_columns_they_read(spark):
     J.player_week_features(spark, os.path.join(data_root(), "sf0.001"))
     stored, = set(os.listdir(plays)) - before
     assert set(spark.read.parquet(f"{plays}/{stored}").columns) == set(PLAY_COLUMNS)
+
+
+def test_form_by_venue_shuffles_player_weeks_once(spark):
+    # Made-up weeks of one player, by turns at home and away.
+    weeks = spark.range(6).selectExpr(
+        "string(id div 6) AS player_id", "2020 AS season", "cast(id AS int) AS week", "cast(id % 2 AS int) AS is_home", "date'2020-09-01' AS gameday",
+        "string(id) AS game_id", "double(id) AS points", "string(-id) AS other")
+    form = P.player_form_by_venue(weeks, ["points"], [3])
+    assert [r[0] for r in form.orderBy("week").select("rolling_points_home_3_weeks").collect()] == [0, 0, 0, 1, 1, 2]
+    assert sum("other" in columns for columns in shuffled_columns(form)) == 1

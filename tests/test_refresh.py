@@ -13,6 +13,7 @@ from downfield.plans import refresh
 from downfield.plans.player_week import with_game_context
 from downfield.schemas import PBP
 from downfield.sources import read_table
+from tests.compare import shuffled_columns
 from tests.conftest import data_root
 
 
@@ -52,6 +53,19 @@ def test_differences_of_two_versions(spark):
     assert {tuple(r) for r in refresh.differences(old, new, ["id"]).collect()} == {(1, 0, 1, 0), (2, 0, 0, 1), (3, 1, 0, 0)}
 
 
+def test_few_differences_are_found_by_narrow_rows(spark, tmp_path):
+    schema = "id int, season int, x double, z double, y string"
+    old = spark.createDataFrame([(1, 1, 1.0, None, "a"), (2, 1, None, 3.0, "a"), (3, 1, 1.0, 0.0, None), (4, 2, 1.0, 1.0, "a"),
+                                 (None, 2, 1.0, 1.0, "")], schema)
+    new = spark.createDataFrame([(1, 1, 1.0 + 1e-12, None, "a"), (2, 1, 3.0, None, "a"), (3, 1, 1.0, -0.0, None), (5, 3, 1.0, 1.0, "a"),
+                                 (None, 2, 1.0, 1.0, None)], schema)
+    assert {r["id"] for r in refresh.unlike_keys(old, new, ["id"]).collect()} == {2, 4, 5, None}
+    found = refresh.few_differences(old, new, ["id"], str(tmp_path / "unlike"))
+    assert {tuple(r) for r in found.collect()} == {(1, 0, 1, 0), (2, 0, 1, 1), (3, 1, 0, 0)}
+    shuffled = shuffled_columns(refresh.unlike_keys(old, new, ["id"]))
+    assert shuffled and not any({"x", "y", "z"} & columns for columns in shuffled)
+
+
 def test_game_context_of_a_player_week(spark):
     """Made-up plays of one week: team A runs once and passes twice against two coverages of B."""
     plays = [("run", None, None, None), ("pass", "p", "COVER_1", "MAN_COVERAGE"), ("pass", "p", "COVER_2", "ZONE_COVERAGE")]
