@@ -6,6 +6,7 @@ import dataclasses
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from downfield.operators import boosting, logistic
@@ -64,6 +65,21 @@ def test_each_tree_member_of_a_fold_grows_alone(spark, monkeypatch):
     assert {m: model[m].tolist() for m in boosting.TREE_MEMBERS} == {"weighted": [1, 40], "unweighted": [1, 40]}
 
 
+def test_every_fit_has_its_own_task_and_the_largest_come_first(spark, monkeypatch):
+    rows = spark.range(60).select(
+        F.lit("home_win").alias("target"), F.col("id").cast("string").alias("game_id"),
+        (2010 + F.col("id") % 6).cast("int").alias("season"), (F.col("id") % 4 > 1).cast("double").alias("label"),
+        F.col("id").cast("double").alias("a"))
+    folds = spark.createDataFrame([("home_win", 2010 + n, 10 * n, 5 * n) for n in range(1, 7)],
+                                  "target string, test_season int, train_rows long, train_positives long")
+    # In place of trees, the task of each fit and its rows.
+    monkeypatch.setattr(ML, "fit_tree_members", lambda x, y, members: {
+        m: np.array([TaskContext.get().partitionId(), len(y)]) for m in members})
+    models = ML.fit_folds(rows, ["a"], folds, boosting.TREE_MEMBERS)
+    found = sorted(ML.load_parts(parts)[m].tolist() for parts in models.values() for m in boosting.TREE_MEMBERS)
+    assert found == [[task, 60 - 10 * (task // 2)] for task in range(12)]
+
+
 def test_few_tasks_send_logistic_sums(spark, monkeypatch):
     rows = spark.range(400).select(
         F.lit("home_win").alias("target"), F.lit(2010).alias("season"), (F.col("id") % 2).cast("double").alias("label"),
