@@ -34,6 +34,20 @@ def test_saved_model_reloads_and_scores_identically(spark):
     assert all(0.0 <= p <= 1.0 for p in after.values())
 
 
+def _stumps(x, y, members):
+    """Trees that are a single leaf, where a test is not about their fit."""
+    return {member: np.array([[[-1.0, 0.0, 0.0, 0.0, 0.1]]]) for member in members}
+
+
+def test_features_are_built_once_to_fit_and_score(spark, monkeypatch):
+    built, build = [], J.build_matchup
+    monkeypatch.setattr(J, "build_matchup", lambda *where: built.append(where) or build(*where))
+    monkeypatch.setattr(ML, "fit_tree_members", _stumps)
+    # The same tables by a path for which no model was saved.
+    assert J.score_saved_model(spark, f"{_tiny()}/.").count() > 0
+    assert len(built) == 1
+
+
 def test_final_model_fails_without_labels(spark, tmp_path):
     # Made-up landed tables for this test: every game unplayed, so nothing has a label.
     d = _tiny()
