@@ -48,6 +48,18 @@ def test_features_are_built_once_to_fit_and_score(spark, monkeypatch):
     assert len(built) == 1
 
 
+def test_backtest_fits_the_final_model_beside_the_folds(spark, sf_dir, monkeypatch):
+    fitted, fit = [], ML.fit_folds
+    monkeypatch.setattr(ML, "fit_folds", lambda *args: fitted.append(fit(*args)) or dict(fitted[-1]))
+    monkeypatch.setattr(ML, "fit_tree_members", _stumps)
+    where = f"{sf_dir}/."
+    assert {row["target"] for row in J.backtest(spark, where).collect()} <= set(markets.M.TARGETS)
+    (models,) = fitted
+    assert len(models) > 1
+    model, _ = J.load_model(spark, J.model_path(spark, where))
+    assert model == ML.final_model(models, "home_cover_spread")
+
+
 def test_final_model_fails_without_labels(spark, tmp_path):
     # Made-up landed tables for this test: every game unplayed, so nothing has a label.
     d = _tiny()
