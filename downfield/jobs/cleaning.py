@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from downfield.sources import (keep_first, keep_latest, read_table, scan_named_t
                                stored_games, stored_player_weeks, stored_plays)
 from downfield.sources.sinks import sink_table
 
+SEASONS_AT_A_TIME = 8
+
 OUTDOOR_SQL = STORED_GAMES_SQL + """,
 flagged AS (SELECT *, coalesce(roof IN ('Dome', 'Retr. Roof-Closed'), false) AS indoor
             FROM stored_games),
@@ -182,11 +186,16 @@ def all_seasons_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "all_seasons_plays")
     stored_plays(spark, data_dir).write.partitionBy("season").parquet(f"{root}/stored")
     plays = spark.read.parquet(f"{root}/stored")
-    seasons = []
-    for season, columns in sorted(C.season_columns(C.column_profile(plays)).items()):
+    found = C.season_columns(C.column_profile(plays))
+
+    def store(season: int) -> DataFrame:
         path = f"{root}/seasons/{season}"
-        C.clean_season(plays.where(F.col("season") == season), columns).write.parquet(path)
-        seasons.append(spark.read.parquet(path))
+        C.clean_season(plays.where(F.col("season") == season), found[season]).write.parquet(path)
+        return spark.read.parquet(path)
+
+    # A single season has too few tasks for all cores, so several are written at a time.
+    with ThreadPoolExecutor(SEASONS_AT_A_TIME) as pool:
+        seasons = list(pool.map(store, sorted(found)))
     if not seasons:
         return spark.createDataFrame([], PBP)
     stacked = union_seasons([*seasons, spark.createDataFrame([], PBP)], PBP).select(*PBP.fieldNames())

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+import threading
+
 import pytest
 
 from downfield.jobs import cleaning as C
@@ -53,6 +56,20 @@ def test_all_seasons_plays_match_sql(spark, sf_dir, duck):
     assert_same(found.select(*columns), duck.sql(C.ALL_SEASONS_PLAYS_SQL), ["game_id", "play_id"])
 
 
+def test_seasons_are_stored_side_by_side(spark, sf_dir, monkeypatch):
+    # Passes only once two seasons have come this far.
+    both, clean = threading.Barrier(2), C.C.clean_season
+    place = itertools.count()
+
+    def noted(*season):
+        if next(place) < 2:
+            both.wait(timeout=30)
+        return clean(*season)
+
+    monkeypatch.setattr(C.C, "clean_season", noted)
+    assert C.all_seasons_plays(spark, sf_dir).select("season").distinct().count() >= 2
+
+
 def test_absent_and_broken_optional_tables_count_as_empty(spark, tmp_path, caplog):
     (tmp_path / "snap_counts.parquet").write_bytes(b"this is no Parquet file")
     found = scan_named_tables(spark, str(tmp_path), ("snap_counts", "advanced_games"))
